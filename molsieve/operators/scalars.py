@@ -78,3 +78,9 @@ def wide_by_position(long: DataFrame, series_names: list[str]) -> DataFrame:
     """
     return (long.groupBy("position").pivot("series", series_names).agg(F.first("value"))
             .orderBy("position"))
+
+
+def with_series_position(scalars: DataFrame) -> DataFrame:
+    """Add ``position``: 0-based order of each record in its series (event file, then record number)."""
+    w = Window.partitionBy(*SERIES).orderBy("event_file", "record_no")
+    return scalars.withColumn("position", (F.row_number().over(w) - 1).cast("long"))
