@@ -48,6 +48,7 @@ ATOM_TYPE = T.StructType([
     T.StructField("nbrs", T.ArrayType(T.StructType([   # neighbours with the bond order to each
         T.StructField("j", T.IntegerType()), T.StructField("order", T.IntegerType())]))),
     T.StructField("h", T.IntegerType()),         # total hydrogens, implicit or written
+    T.StructField("implicit_h", T.IntegerType()),  # hydrogens the atom would get unbracketed
     T.StructField("valence", T.IntegerType()),   # bond orders (aromatic as 1) plus hydrogens
     T.StructField("heavy_degree", T.IntegerType()),
     T.StructField("triple", T.BooleanType()),    # atom carries a triple bond
@@ -214,6 +215,15 @@ def parse(smiles: str | None) -> tuple[str | None, list[dict], list[dict]]:
             raise SmilesError("no atoms")
     except SmilesError as exc:
         return f"parse: {exc}", [], []
+    return _finish(atoms, bonds)
+
+
+def _finish(atoms: list[dict], bonds: list[dict]) -> tuple[str | None, list[dict], list[dict]]:
+    """Ring flags, neighbour lists and atom facts of a freshly built graph."""
+    for a in atoms:
+        a["ring"] = False
+    for b in bonds:
+        b["ring"] = False
     _mark_rings(len(atoms), bonds)
     for b in bonds:
         if b["ring"]:
@@ -229,20 +239,99 @@ def parse(smiles: str | None) -> tuple[str | None, list[dict], list[dict]]:
     return None, atoms, bonds
 
 
+def _bare(a: dict) -> dict:
+    keep = ("el", "arom", "charge", "hexp", "iso", "chiral", "label", "bracket")
+    return {k: a[k] for k in keep}
+
+
+def points(atoms: list[dict]) -> list[int]:
+    """Indices of attachment atoms in attachment order: by point number when all are numbered, else text order."""
+    idx = [i for i, a in enumerate(atoms) if a["el"] == "*"]
+    if idx and all(atoms[i]["label"] >= 0 for i in idx):
+        idx.sort(key=lambda i: atoms[i]["label"])
+    return idx
+
+
+def assemble(scaffold: str, decorations: list[str]) -> tuple[str | None, list[dict], list[dict]]:
+    """Bond the i-th decoration to the i-th attachment point of the scaffold.
+
+    Each decoration's first ``*`` marks its root; both ``*`` atoms disappear and
+    their neighbours are joined with the scaffold's attachment bond order.
+    """
+    e, s_atoms, s_bonds = parse(scaffold)
+    if e:
+        return f"scaffold {e}", [], []
+    pts = points(s_atoms)
+    if len(pts) != len(decorations):
+        return "point count differs from decoration count", [], []
+    atoms = [_bare(a) for a in s_atoms]
+    bonds = [{"a": b["a"], "b": b["b"], "order": b["order"], "stereo": b["stereo"]} for b in s_bonds]
+    joins = []
+    for p, dec in zip(pts, decorations):
+        text = dec if dec is None or "*" in dec else "*" + dec
+        e, d_atoms, d_bonds = parse(text)
+        if e:
+            return f"decoration {e}", [], []
+        off = len(atoms)
+        atoms += [_bare(a) for a in d_atoms]
+        bonds += [{"a": b["a"] + off, "b": b["b"] + off, "order": b["order"], "stereo": b["stereo"]}
+                  for b in d_bonds]
+        root = off + next(i for i, a in enumerate(d_atoms) if a["el"] == "*")
+        joins.append((p, root))
+    removed = set()
+    for p, root in joins:
+        s_nb = [b for b in bonds if p in (b["a"], b["b"])]
+        d_nb = [b for b in bonds if root in (b["a"], b["b"])]
+        if len(s_nb) != 1 or len(d_nb) != 1:
+            return "attachment point is not bonded to exactly one atom", [], []
+        x = s_nb[0]["b"] if s_nb[0]["a"] == p else s_nb[0]["a"]
+        y = d_nb[0]["b"] if d_nb[0]["a"] == root else d_nb[0]["a"]
+        order = s_nb[0]["order"] if s_nb[0]["order"] != 1 else d_nb[0]["order"]
+        bonds = [b for b in bonds if b is not s_nb[0] and b is not d_nb[0]]
+        bonds.append({"a": x, "b": y, "order": order, "stereo": ""})
+        removed.update((p, root))
+    remap, kept = {}, []
+    for i, a in enumerate(atoms):
+        if i not in removed:
+            remap[i] = len(kept)
+            kept.append(a)
+    bonds = [{"a": remap[b["a"]], "b": remap[b["b"]], "order": b["order"], "stereo": b["stereo"],
+              "rotatable": False} for b in bonds]
+    return _finish(kept, bonds)
+
+
+def neutralise(atoms: list[dict], bonds: list[dict]) -> tuple[str | None, list[dict], list[dict]]:
+    """Neutralise protonated amines and anions, keeping quaternary N and paired charges.
+
+    A positive N carrying hydrogen loses one hydrogen and its charge; a
+    negative O, S or N gains one and loses its charge, unless a neighbour is
+    positively charged (as in nitro groups or N-oxides).
+    """
+    new = [_bare(a) for a in atoms]
+    for i, a in enumerate(atoms):
+        nb_charges = [atoms[nb["j"]]["charge"] for nb in a["nbrs"]]
+        if a["el"] == "N" and a["charge"] == 1 and a["h"] > 0 and not any(q < 0 for q in nb_charges):
+            new[i].update(charge=0, hexp=a["h"] - 1, bracket=True)
+        elif a["el"] in ("O", "S", "N") and a["charge"] == -1 and not any(q > 0 for q in nb_charges):
+            new[i].update(charge=0, hexp=a["h"] + 1, bracket=True)
+    plain = [{"a": b["a"], "b": b["b"], "order": b["order"], "stereo": b["stereo"], "rotatable": False}
+             for b in bonds]
+    return _finish(new, plain)
+
+
 def _atom_facts(atoms: list[dict], bonds: list[dict]) -> None:
     """Hydrogens, valence and neighbour facts that descriptors need."""
     for a in atoms:
         bsum = sum(1 if nb["order"] == AROMATIC_ORDER else nb["order"] for nb in a["nbrs"])
-        if a["bracket"]:
-            h = a["hexp"]
+        valences = DEFAULT_VALENCES.get(a["el"], ())
+        if a["arom"]:
+            # An aromatic atom also spends one valence on the aromatic system;
+            # only its lowest valence applies (pyrrole-type n keeps none).
+            implicit = max(0, valences[0] - bsum - 1) if valences else 0
         else:
-            valences = DEFAULT_VALENCES.get(a["el"], ())
-            if a["arom"]:
-                # An aromatic atom also spends one valence on the aromatic system;
-                # only its lowest valence applies (pyrrole-type n keeps none).
-                h = max(0, valences[0] - bsum - 1) if valences else 0
-            else:
-                h = next((v - bsum for v in valences if v >= bsum), 0)
+            implicit = next((v - bsum for v in valences if v >= bsum), 0)
+        h = a["hexp"] if a["bracket"] else implicit
+        a["implicit_h"] = implicit
         a["h"] = h
         a["valence"] = bsum + h
         a["heavy_degree"] = sum(1 for nb in a["nbrs"] if atoms[nb["j"]]["el"] not in ("H", "*"))
@@ -325,9 +414,17 @@ def _bond(atoms: list[dict], i: int, j: int, sym: str | None) -> dict:
     return {"a": i, "b": j, "order": order, "stereo": stereo, "ring": False, "rotatable": False}
 
 
+def _needs_bracket(a: dict, keep_stereo: bool) -> bool:
+    if not a["bracket"]:
+        return False
+    organic = a["el"] in ORGANIC or a["el"] == "*"
+    return not (organic and a["charge"] == 0 and a["iso"] == 0 and a["label"] < 0
+                and (not a["chiral"] or not keep_stereo) and a["hexp"] == a.get("implicit_h", -1))
+
+
 def _atom_text(a: dict, keep_stereo: bool) -> str:
     sym = a["el"].lower() if a["arom"] else a["el"]
-    if not a["bracket"]:
+    if not _needs_bracket(a, keep_stereo):
         return sym
     out = ["[", str(a["iso"]) if a["iso"] else "", sym]
     if keep_stereo and a["chiral"]:
@@ -537,3 +634,100 @@ def random_smiles(atoms: pd.Series, bonds: pd.Series, seed: pd.Series) -> pd.Ser
     for a, b, s in zip(atoms, bonds, seed):
         out.append(None if a is None else randomised(_records(a), _records(b), s))
     return pd.Series(out, dtype=object)
+
+
+CANONICAL_TYPE = T.StructType([T.StructField("smiles", T.StringType()), T.StructField("error", T.StringType())])
+
+
+def _canonical_or_error(result: tuple, extra=None) -> dict:
+    e, a, b = result
+    return {"smiles": None, "error": e} if e else {"smiles": canonical(a, b, extra), "error": None}
+
+
+@F.pandas_udf(CANONICAL_TYPE)
+def canonical_of_text(smiles: pd.Series) -> pd.DataFrame:
+    """Arrow-batched text -> canonical SMILES, with the parse error when unreadable."""
+    return pd.DataFrame([_canonical_or_error(parse(s)) for s in smiles], columns=["smiles", "error"])
+
+
+@F.pandas_udf(CANONICAL_TYPE)
+def reassembled(scaffold: pd.Series, decorations: pd.Series) -> pd.DataFrame:
+    """Arrow-batched rebuild of each slice's molecule, written canonically."""
+    rows = []
+    for s, d in zip(scaffold, decorations):
+        if s is None or d is None:
+            rows.append({"smiles": None, "error": "missing field"})
+        else:
+            rows.append(_canonical_or_error(assemble(s, list(d))))
+    return pd.DataFrame(rows, columns=["smiles", "error"])
+
+
+@F.pandas_udf(CANONICAL_TYPE)
+def neutralised(smiles: pd.Series) -> pd.DataFrame:
+    """Arrow-batched charge neutralisation, written canonically."""
+    rows = []
+    for s in smiles:
+        e, a, b = parse(s)
+        rows.append({"smiles": None, "error": e} if e else _canonical_or_error(neutralise(a, b)))
+    return pd.DataFrame(rows, columns=["smiles", "error"])
+
+
+def _label_points(atoms: list[dict]) -> list[dict]:
+    for k, i in enumerate(points(atoms)):
+        atoms[i]["label"] = k
+        atoms[i]["bracket"] = True
+        atoms[i]["hexp"] = 0
+    return atoms
+
+
+@F.pandas_udf(T.StringType())
+def numbered_canonical(core: pd.Series, decoration_keys: pd.Series) -> pd.Series:
+    """Canonical scaffold with each point written ``[*:k]``, k its original position.
+
+    Points are told apart by the canonical key of the decoration they carry,
+    so symmetric points take a fixed order decided by their decorations.
+    """
+    out = []
+    for c, keys in zip(core, decoration_keys):
+        e, a, b = parse(c)
+        if e or keys is None:
+            out.append(None)
+            continue
+        pts = points(a)
+        extra = [None] * len(a)
+        for k, i in enumerate(pts):
+            extra[i] = keys[k] if k < len(keys) else None
+        out.append(write(_label_points(a), b, canonical_ranks(a, extra)))
+    return pd.Series(out, dtype=object)
+
+
+@F.pandas_udf(T.StringType())
+def numbered_random(core: pd.Series, seed: pd.Series) -> pd.Series:
+    """Random spelling of a scaffold with each point written ``[*:k]``, k its original position."""
+    out = []
+    for c, s in zip(core, seed):
+        e, a, b = parse(c)
+        out.append(None if e else randomised(_label_points(a), b, s))
+    return pd.Series(out, dtype=object)
+
+
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def rooted_random(decorations: pd.Series, seed: pd.Series) -> pd.Series:
+    """Random spellings of a row's decorations, each still starting at its attachment point."""
+    out = []
+    for decs, s in zip(decorations, seed):
+        if decs is None:
+            out.append(None)
+            continue
+        row = []
+        for k, d in enumerate(decs):
+            e, a, b = parse(d if d is None or "*" in d else "*" + d)
+            if e:
+                row.append(d)
+                continue
+            rng = random.Random(f"{s}:{k}")
+            key = [rng.random() for _ in a]
+            key[next(i for i, x in enumerate(a) if x["el"] == "*")] = -1.0
+            row.append(write(a, b, key))
+        out.append(row)
+    return pd.Series(out, dtype=object)
