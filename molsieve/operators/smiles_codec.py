@@ -54,6 +54,7 @@ ATOM_TYPE = T.StructType([
     T.StructField("triple", T.BooleanType()),    # atom carries a triple bond
     T.StructField("nbr_double_onps", T.BooleanType()),          # a neighbour has =O, =N, =P or =S
     T.StructField("nbr_single_acyclic_double_onps", T.BooleanType()),  # same, acyclic, via a single bond
+    T.StructField("tags", T.ArrayType(T.StringType())),  # neighbours as bond order + symbol, e.g. '2O', '5c'
 ])
 BOND_TYPE = T.StructType([
     T.StructField("a", T.IntegerType()),
@@ -77,6 +78,20 @@ DEFAULT_VALENCES = {"B": (3,), "C": (4,), "N": (3, 5), "O": (2,), "P": (3, 5), "
                     "F": (1,), "Cl": (1,), "Br": (1,), "I": (1,), "*": (0,)}
 
 
+def _arrow_udf(return_type):
+    """An Arrow-batched pandas UDF that the optimizer evaluates exactly once, where it is written.
+
+    The functions are deterministic, but a deterministic Python UDF may be
+    copied into pushed-down filters (evaluated twice, and before any
+    repartition meant to spread it); marking it non-deterministic keeps the
+    single evaluation in place.
+    """
+    def wrap(fn):
+        return F.pandas_udf(fn, return_type).asNondeterministic()
+
+    return wrap
+
+
 class SmilesError(ValueError):
     pass
 
@@ -218,8 +233,12 @@ def parse(smiles: str | None) -> tuple[str | None, list[dict], list[dict]]:
     return _finish(atoms, bonds)
 
 
-def _finish(atoms: list[dict], bonds: list[dict]) -> tuple[str | None, list[dict], list[dict]]:
-    """Ring flags, neighbour lists and atom facts of a freshly built graph."""
+def _finish(atoms: list[dict], bonds: list[dict], light: bool = False) -> tuple[str | None, list[dict], list[dict]]:
+    """Ring flags, neighbour lists and atom facts of a freshly built graph.
+
+    ``light`` skips the facts only descriptors need, for graphs that are only
+    written out again.
+    """
     for a in atoms:
         a["ring"] = False
     for b in bonds:
@@ -235,7 +254,7 @@ def _finish(atoms: list[dict], bonds: list[dict]) -> tuple[str | None, list[dict
     for b in bonds:
         atoms[b["a"]]["nbrs"].append({"j": b["b"], "order": b["order"]})
         atoms[b["b"]]["nbrs"].append({"j": b["a"], "order": b["order"]})
-    _atom_facts(atoms, bonds)
+    _atom_facts(atoms, bonds, light)
     return None, atoms, bonds
 
 
@@ -319,7 +338,7 @@ def neutralise(atoms: list[dict], bonds: list[dict]) -> tuple[str | None, list[d
     return _finish(new, plain)
 
 
-def _atom_facts(atoms: list[dict], bonds: list[dict]) -> None:
+def _atom_facts(atoms: list[dict], bonds: list[dict], light: bool = False) -> None:
     """Hydrogens, valence and neighbour facts that descriptors need."""
     for a in atoms:
         bsum = sum(1 if nb["order"] == AROMATIC_ORDER else nb["order"] for nb in a["nbrs"])
@@ -336,6 +355,10 @@ def _atom_facts(atoms: list[dict], bonds: list[dict]) -> None:
         a["valence"] = bsum + h
         a["heavy_degree"] = sum(1 for nb in a["nbrs"] if atoms[nb["j"]]["el"] not in ("H", "*"))
         a["triple"] = any(nb["order"] == 3 for nb in a["nbrs"])
+    if light:
+        return
+    for a in atoms:
+        a["tags"] = [f"{nb['order']}{_symbol(atoms[nb['j']])}" for nb in a["nbrs"]]
     ring_bond = {(min(b["a"], b["b"]), max(b["a"], b["b"])): b["ring"] for b in bonds}
     for a in atoms:
         a["_double_onps"] = [atoms[nb["j"]]["el"] in ("O", "N", "P", "S") and nb["order"] == 2 for nb in a["nbrs"]]
@@ -359,6 +382,10 @@ def _atom_facts(atoms: list[dict], bonds: list[dict]) -> None:
                           and not x["triple"] and not y["triple"])
 
 
+def _symbol(a: dict) -> str:
+    return a["el"].lower() if a["arom"] else a["el"]
+
+
 def _union_find_count(n: int, edges) -> tuple[int, set]:
     parent = list(range(n))
 
@@ -449,7 +476,7 @@ def _bond_text(order: int, a: dict, b: dict) -> str:
     return {2: "=", 3: "#", 4: "$"}[order]
 
 
-def write(atoms: list[dict], bonds: list[dict], key: list[int], keep_stereo: bool = False) -> str:
+def write(atoms: list[dict], bonds: list[dict], key: list, keep_stereo: bool = False) -> str:
     """Write a graph as SMILES, visiting atoms and branches in ascending ``key`` order.
 
     Ties are broken by atom index. Components are written separately and
@@ -543,8 +570,8 @@ def _records(value) -> list[dict]:
     return [dict(a) for a in value] if value is not None else []
 
 
-@F.pandas_udf(GRAPH_TYPE)
-def _parse_graph(smiles: pd.Series) -> pd.DataFrame:
+@_arrow_udf(GRAPH_TYPE)
+def parse_graph(smiles: pd.Series) -> pd.DataFrame:
     """Arrow-batched parse: one graph struct per text; invalid texts carry ``error``."""
     rows = {"error": [], "atoms": [], "bonds": [], "components": [], "aromatic_rings": [], "longest_chain": []}
     for s in smiles:
@@ -559,10 +586,6 @@ def _parse_graph(smiles: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows)
 
 
-# Marked non-deterministic so the optimizer evaluates the parse once per row
-# instead of copying the call into every expression that reads its result.
-parse_graph = _parse_graph.asNondeterministic()
-
 
 def _rerank(labels: list) -> list[int]:
     order = {v: r for r, v in enumerate(sorted(set(labels)))}
@@ -571,14 +594,14 @@ def _rerank(labels: list) -> list[int]:
 
 def _refine(ranks: list[int], atoms: list[dict]) -> list[int]:
     """Split classes by the sorted (rank, bond order) multisets of neighbours until stable."""
+    nbrs = [[(nb["j"], nb["order"]) for nb in a["nbrs"]] for a in atoms]
     classes = len(set(ranks))
+    n = len(ranks)
     while True:
-        labels = [(ranks[i], tuple(sorted((ranks[nb["j"]], nb["order"]) for nb in a["nbrs"])))
-                  for i, a in enumerate(atoms)]
-        new = _rerank(labels)
-        k = len(set(new))
-        ranks = new
-        if k == classes:
+        labels = [(ranks[i], tuple(sorted([ranks[j] * 8 + o for j, o in nbrs[i]]))) for i in range(n)]
+        ranks = _rerank(labels)
+        k = len(set(ranks))
+        if k == classes or k == n:
             return ranks
         classes = k
 
@@ -608,8 +631,24 @@ def canonical_ranks(atoms: list[dict], extra: list | None = None) -> list[int]:
     return ranks
 
 
+_CANONICAL_CACHE: dict[tuple, str] = {}
+_CACHE_LIMIT = 200_000
+
+
 def canonical(atoms: list[dict], bonds: list[dict], extra: list | None = None) -> str:
-    return write(atoms, bonds, canonical_ranks(atoms, extra))
+    """Canonical SMILES; results are memoised per worker by an exact index-order spelling."""
+    return _memo(atoms, bonds, extra, "", lambda: write(atoms, bonds, canonical_ranks(atoms, extra)))
+
+
+def _memo(atoms: list[dict], bonds: list[dict], extra, kind: str, compute) -> str:
+    memo = (kind, write(atoms, bonds, list(range(len(atoms)))), tuple(extra) if extra else None)
+    hit = _CANONICAL_CACHE.get(memo)
+    if hit is None:
+        hit = compute()
+        if len(_CANONICAL_CACHE) >= _CACHE_LIMIT:
+            _CANONICAL_CACHE.clear()
+        _CANONICAL_CACHE[memo] = hit
+    return hit
 
 
 def randomised(atoms: list[dict], bonds: list[dict], seed: str) -> str:
@@ -618,7 +657,7 @@ def randomised(atoms: list[dict], bonds: list[dict], seed: str) -> str:
     return write(atoms, bonds, [rng.random() for _ in atoms])
 
 
-@F.pandas_udf(T.StringType())
+@_arrow_udf(T.StringType())
 def canonical_smiles(atoms: pd.Series, bonds: pd.Series, extra: pd.Series) -> pd.Series:
     """Arrow-batched canonical SMILES of parsed graphs; ``extra`` may hold per-atom texts or nulls."""
     out = []
@@ -627,7 +666,7 @@ def canonical_smiles(atoms: pd.Series, bonds: pd.Series, extra: pd.Series) -> pd
     return pd.Series(out, dtype=object)
 
 
-@F.pandas_udf(T.StringType())
+@_arrow_udf(T.StringType())
 def random_smiles(atoms: pd.Series, bonds: pd.Series, seed: pd.Series) -> pd.Series:
     """Arrow-batched random spellings; each row's ``seed`` text fixes its atom order."""
     out = []
@@ -644,13 +683,13 @@ def _canonical_or_error(result: tuple, extra=None) -> dict:
     return {"smiles": None, "error": e} if e else {"smiles": canonical(a, b, extra), "error": None}
 
 
-@F.pandas_udf(CANONICAL_TYPE)
+@_arrow_udf(CANONICAL_TYPE)
 def canonical_of_text(smiles: pd.Series) -> pd.DataFrame:
     """Arrow-batched text -> canonical SMILES, with the parse error when unreadable."""
     return pd.DataFrame([_canonical_or_error(parse(s)) for s in smiles], columns=["smiles", "error"])
 
 
-@F.pandas_udf(CANONICAL_TYPE)
+@_arrow_udf(CANONICAL_TYPE)
 def reassembled(scaffold: pd.Series, decorations: pd.Series) -> pd.DataFrame:
     """Arrow-batched rebuild of each slice's molecule, written canonically."""
     rows = []
@@ -662,7 +701,7 @@ def reassembled(scaffold: pd.Series, decorations: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["smiles", "error"])
 
 
-@F.pandas_udf(CANONICAL_TYPE)
+@_arrow_udf(CANONICAL_TYPE)
 def neutralised(smiles: pd.Series) -> pd.DataFrame:
     """Arrow-batched charge neutralisation, written canonically."""
     rows = []
@@ -680,7 +719,7 @@ def _label_points(atoms: list[dict]) -> list[dict]:
     return atoms
 
 
-@F.pandas_udf(T.StringType())
+@_arrow_udf(T.StringType())
 def numbered_canonical(core: pd.Series, decoration_keys: pd.Series) -> pd.Series:
     """Canonical scaffold with each point written ``[*:k]``, k its original position.
 
@@ -701,7 +740,7 @@ def numbered_canonical(core: pd.Series, decoration_keys: pd.Series) -> pd.Series
     return pd.Series(out, dtype=object)
 
 
-@F.pandas_udf(T.StringType())
+@_arrow_udf(T.StringType())
 def numbered_random(core: pd.Series, seed: pd.Series) -> pd.Series:
     """Random spelling of a scaffold with each point written ``[*:k]``, k its original position."""
     out = []
@@ -711,7 +750,7 @@ def numbered_random(core: pd.Series, seed: pd.Series) -> pd.Series:
     return pd.Series(out, dtype=object)
 
 
-@F.pandas_udf(T.ArrayType(T.StringType()))
+@_arrow_udf(T.ArrayType(T.StringType()))
 def rooted_random(decorations: pd.Series, seed: pd.Series) -> pd.Series:
     """Random spellings of a row's decorations, each still starting at its attachment point."""
     out = []
@@ -731,3 +770,158 @@ def rooted_random(decorations: pd.Series, seed: pd.Series) -> pd.Series:
             row.append(write(a, b, key))
         out.append(row)
     return pd.Series(out, dtype=object)
+
+
+CANDIDATE_TYPE = T.ArrayType(T.StructType([
+    T.StructField("bond", T.IntegerType()),
+    T.StructField("inside", T.BooleanType()),    # decoration is the depth-first subtree [lo, hi]
+    T.StructField("lo", T.IntegerType()),
+    T.StructField("hi", T.IntegerType()),
+    T.StructField("root", T.IntegerType()),      # decoration atom of the cut bond
+    T.StructField("anchor", T.IntegerType()),    # scaffold atom of the cut bond
+    T.StructField("decoration", T.StringType()),
+]))
+
+
+def _preorder(atoms: list[dict]) -> tuple[list[int], list[int], list[int]]:
+    """Depth-first preorder number, last preorder number in the subtree, and parent of each atom."""
+    n = len(atoms)
+    pre, last, parent = [-1] * n, [-1] * n, [-1] * n
+    counter = 0
+    for root in range(n):
+        if pre[root] >= 0:
+            continue
+        stack = [(root, iter(sorted(nb["j"] for nb in atoms[root]["nbrs"])))]
+        pre[root] = counter
+        counter += 1
+        while stack:
+            v, it = stack[-1]
+            nxt = next((w for w in it if pre[w] < 0), None)
+            if nxt is None:
+                last[v] = counter - 1
+                stack.pop()
+                continue
+            parent[nxt] = v
+            pre[nxt] = counter
+            counter += 1
+            stack.append((nxt, iter(sorted(nb["j"] for nb in atoms[nxt]["nbrs"]))))
+    return pre, last, parent
+
+
+_PREORDER_CACHE: dict[int, tuple] = {}
+
+
+def _preorder_of(atoms: list[dict]) -> tuple:
+    """Preorder numbering, computed once per parsed molecule held in the parse memo."""
+    key = id(atoms)
+    hit = _PREORDER_CACHE.get(key)
+    if hit is None or hit[0] is not atoms:
+        if len(_PREORDER_CACHE) >= 10_000:
+            _PREORDER_CACHE.clear()
+        hit = _PREORDER_CACHE[key] = (atoms, _preorder(atoms))
+    return hit[1]
+
+
+def _fragment(atoms: list[dict], bonds: list[dict], keep: set[int], caps: list[tuple[int, int]]) -> tuple:
+    """Subgraph on ``keep`` plus one ``*`` per (atom, label) in ``caps``."""
+    index = {old: k for k, old in enumerate(sorted(keep))}
+    new_atoms = [_bare(atoms[i]) for i in sorted(keep)]
+    new_bonds = [{"a": index[b["a"]], "b": index[b["b"]], "order": b["order"], "stereo": b["stereo"],
+                  "rotatable": False} for b in bonds if b["a"] in keep and b["b"] in keep]
+    for atom, label in caps:
+        new_atoms.append({"el": "*", "arom": False, "charge": 0, "hexp": 0, "iso": 0, "chiral": "",
+                          "label": label, "bracket": label >= 0})
+        new_bonds.append({"a": index[atom], "b": len(new_atoms) - 1, "order": 1, "stereo": "", "rotatable": False})
+    return _finish(new_atoms, new_bonds, light=True)
+
+
+def _rooted_canonical(atoms: list[dict], bonds: list[dict]) -> str:
+    def compute() -> str:
+        ranks = canonical_ranks(atoms)
+        ranks[next(i for i, a in enumerate(atoms) if a["el"] == "*")] = -1
+        return write(atoms, bonds, ranks)
+
+    return _memo(atoms, bonds, None, "rooted", compute)
+
+
+def cut_candidates(atoms: list[dict], bonds: list[dict], cut_bonds: list[int]) -> list[dict]:
+    """Both decorations each cuttable acyclic bond can give, as depth-first intervals.
+
+    Cutting bond (u, v), with v the depth-first child, leaves the subtree of
+    v (preorder numbers ``lo..hi``) on one side and everything else on the
+    other; either side may become the decoration. Decorations are written
+    canonically, starting at their ``*``.
+    """
+    pre, last, parent = _preorder_of(atoms)
+    everything = set(range(len(atoms)))
+    out = []
+    for k in sorted(set(cut_bonds)):
+        b = bonds[k]
+        u, v = (b["a"], b["b"]) if parent[b["b"]] == b["a"] else (b["b"], b["a"])
+        if parent[v] != u:
+            continue
+        sub = {i for i in everything if pre[v] <= pre[i] <= last[v]}
+        for inside, side, root, anchor in ((True, sub, v, u), (False, everything - sub, u, v)):
+            e, fa, fb = _fragment(atoms, bonds, side, [(root, -1)])
+            if e:
+                continue
+            out.append({"bond": k, "inside": inside, "lo": pre[v], "hi": last[v], "root": root, "anchor": anchor,
+                        "decoration": _rooted_canonical(fa, fb)})
+    return out
+
+
+def numbered_scaffold(atoms: list[dict], bonds: list[dict], cuts: list[dict]) -> str | None:
+    """Scaffold left by cutting ``cuts``, written canonically with point k as ``[*:k]``.
+
+    Points are told apart by the decoration text they carry, so the written
+    order depends only on the molecule and the set of cuts.
+    """
+    removed: set[int] = set()
+    pre, last, _ = _preorder_of(atoms)
+    for c in cuts:
+        sub = {i for i in range(len(atoms)) if c["lo"] <= pre[i] <= c["hi"]}
+        removed |= sub if c["inside"] else set(range(len(atoms))) - sub
+    keep = set(range(len(atoms))) - removed
+    if not keep or any(c["anchor"] not in keep for c in cuts):
+        return None
+    e, fa, fb = _fragment(atoms, bonds, keep, [(c["anchor"], k) for k, c in enumerate(cuts)])
+    if e:
+        return None
+    extra = [None] * len(fa)
+    stars = [i for i, a in enumerate(fa) if a["el"] == "*"]
+    for i in stars:
+        extra[i] = cuts[fa[i]["label"]]["decoration"]
+    return _memo(fa, fb, extra, "numbered", lambda: write(fa, fb, canonical_ranks(fa, extra)))
+
+
+_PARSE_CACHE: dict[str, tuple] = {}
+
+
+def _parsed(smiles: str) -> tuple:
+    """Parse with a per-worker memo: rows of one molecule arrive together after a join on it."""
+    hit = _PARSE_CACHE.get(smiles)
+    if hit is None:
+        if len(_PARSE_CACHE) >= 10_000:
+            _PARSE_CACHE.clear()
+        hit = _PARSE_CACHE[smiles] = parse(smiles)
+    return hit
+
+
+@_arrow_udf(CANDIDATE_TYPE)
+def candidates_udf(smiles: pd.Series, cut_bonds: pd.Series) -> pd.Series:
+    """Arrow-batched candidate decorations of each molecule's cuttable bonds (molecule given as text)."""
+    out = []
+    for s, c in zip(smiles, cut_bonds):
+        e, a, b = _parsed(s)
+        out.append(None if e else cut_candidates(a, b, list(c)))
+    return pd.Series(out, dtype=object)
+
+
+@_arrow_udf(T.StringType())
+def scaffold_udf(smiles: pd.Series, cuts: pd.Series) -> pd.Series:
+    """Arrow-batched numbered scaffold of each (molecule text, set of cuts)."""
+    out = []
+    for s, c in zip(smiles, cuts):
+        e, a, b = _parsed(s)
+        out.append(None if e else numbered_scaffold(a, b, _records(c)))
+    return pd.Series(out, dtype=object)
