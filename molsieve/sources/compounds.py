@@ -71,7 +71,7 @@ def read_compound_files(spark: SparkSession, path: str) -> DataFrame:
     Each file is read whole and split into numbered lines, so this suits
     shard-sized files; line numbers are exact because a file is never split.
     """
-    raw = (spark.read.option("wholetext", "true").text(path)
+    raw = (spark.read.text(path, wholetext=True)
            .select(F.col("_metadata.file_name").alias("file"), "value"))
     exploded = raw.select("file", F.posexplode(F.split("value", "\n", -1)).alias("line_no", "line"))
     # A trailing newline ends the last line; it does not open an empty one.
