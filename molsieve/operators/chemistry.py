@@ -176,23 +176,31 @@ def randomise_slices(slices: DataFrame, seed: int = 0, epoch: Column | int = 0)
     their new text order and the decorations are reordered to match; each
     decoration is respelled starting from its attachment point. ``original``
     is left as it is. Rows whose scaffold cannot be respelled keep their text.
+    The spelling depends only on (seed, epoch, row text), so each distinct row
+    is respelled once and the result is joined back to its repeats.
     """
     ep = F.lit(epoch) if isinstance(epoch, int) else epoch
-    base = F.concat_ws(":", F.lit(str(seed)), ep.cast("string"), F.col("scaffolds"),
+    keys = ["scaffolds", "decorations", "original", "_ep"]
+    rows = slices.withColumn("_ep", ep.cast("int"))
+    work = M.spread_for_python(rows.select(*keys).distinct())
+    base = F.concat_ws(":", F.lit(str(seed)), F.col("_ep").cast("string"), F.col("scaffolds"),
                        F.coalesce(F.col("decorations"), F.lit("")), F.coalesce(F.col("original"), F.lit("")))
-    work = slices.withColumn("_seed", base)
-    work = M.spread_for_python(work)
-    numbered = numbered_random(F.col("scaffolds"), F.col("_seed"))
-    work = work.withColumn("_num", numbered)
+    work = work.withColumn("_seed", base)
+    work = work.withColumn("_num", numbered_random(F.col("scaffolds"), F.col("_seed")))
     pieces = A.split_decorations("decorations")
-    respelled = rooted_random(pieces, F.col("_seed"))
+    work = work.withColumn("_decs", rooted_random(pieces, F.col("_seed")))
     labels = A.list_points("_num")
     ok = F.col("_num").isNotNull() & (F.size(labels) == F.size(pieces))
-    return (work.withColumn("_decs", respelled)
-            .withColumn("scaffolds", F.when(ok, A.strip_point_numbers("_num")).otherwise(F.col("scaffolds")))
-            .withColumn("decorations", F.when(ok, A.join_decorations(A.reorder(F.col("_decs"), labels)))
-                        .otherwise(F.col("decorations")))
-            .drop("_seed", "_num", "_decs"))
+    respelled = work.select(*[F.col(k).alias(f"_r{k}") for k in keys],
+                            F.when(ok, A.strip_point_numbers("_num")).otherwise(F.col("scaffolds")).alias("_s"),
+                            F.when(ok, A.join_decorations(A.reorder(F.col("_decs"), labels)))
+                            .otherwise(F.col("decorations")).alias("_d"))
+    cond = [F.col(k).eqNullSafe(F.col(f"_r{k}")) for k in keys]
+    joined = rows.join(respelled, cond)
+    out_cols = [F.col("_s").alias("scaffolds") if c == "scaffolds" else
+                F.col("_d").alias("decorations") if c == "decorations" else F.col(c)
+                for c in slices.columns]
+    return joined.select(*out_cols)
 
 
 def canonical_slices(slices: DataFrame, core: str = "core", decorations: str = "decorations") -> DataFrame:

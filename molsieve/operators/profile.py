@@ -21,7 +21,7 @@ def with_token_descriptors(df: DataFrame, column: str = "smiles",
     """Add token-level descriptor columns of ``column``.
 
     ``num_tokens``, ``num_atoms`` (heavy atoms), ``num_rings``,
-    ``carbon_fraction`` (carbon over heavy atoms; the reference name
+    ``carbon_fraction`` (carbon over heavy atoms; the older name
     ``hetero_atom_ratio`` is accepted as an alias) and ``token_atom_ratio``.
     """
     unknown = set(properties) - set(TOKEN_PROPERTIES) - {"hetero_atom_ratio"}
