@@ -891,7 +891,8 @@ def numbered_scaffold(atoms: list[dict], bonds: list[dict], cuts: list[dict]) ->
     stars = [i for i, a in enumerate(fa) if a["el"] == "*"]
     for i in stars:
         extra[i] = cuts[fa[i]["label"]]["decoration"]
-    return _memo(fa, fb, extra, "numbered", lambda: write(fa, fb, canonical_ranks(fa, extra)))
+    # Each (molecule, cut set) is written once, so no memo lookup is spent here.
+    return write(fa, fb, canonical_ranks(fa, extra))
 
 
 _PARSE_CACHE: dict[str, tuple] = {}
