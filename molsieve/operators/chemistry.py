@@ -126,6 +126,9 @@ def standardise(df: DataFrame, column: str, config: dict | None = None, out: str
             fail(F.col("_ok").isNull() & F.col("_s").isNotNull(), name)
             work = work.drop("_ok")
         elif name == "canonical":
+            if "neutralise_charges" in steps:
+                # Neutralisation already writes canonical text and later steps only filter.
+                continue
             work = canonical_keys(work, "_s", "_c").withColumn("_s", F.col("_c")).drop("_c", "_c_error")
     result = work.select(column, F.col("_s").alias(out), F.col("_why").alias(f"{out}_rejected_by"))
     return df.join(result, column, "left")
