@@ -32,6 +32,7 @@ _TOKEN = re.compile(r"\[[^\]]*\]|Br|Cl|B|C|N|O|P|S|F|I|b|c|n|o|p|s|\*|[-=#$:/\\]
 _BRACKET = re.compile(
     r"^\[(\d+)?([A-Z][a-z]?|se|as|te|[bcnops]|\*)(@@|@(?:TH[12]|AL[12]|SP[123]|TB\d{1,2}|OH\d{1,2})?)?"
     r"(H\d?)?((?:\+\+?|--?)\d?)?(?::(\d+))?\]$")
+_WHITESPACE = re.compile(r"[ \t\r\n]")
 _BOND_ORDER = {"-": 1, "=": 2, "#": 3, "$": 4, ":": 5, "/": 1, "\\": 1}
 AROMATIC_ORDER = 5
 
@@ -163,9 +164,15 @@ def _mark_rings(n: int, bonds: list[dict]) -> None:
 
 
 def parse(smiles: str | None) -> tuple[str | None, list[dict], list[dict]]:
-    """Parse one SMILES text into ``(error, atoms, bonds)``; ``error`` is None when valid."""
+    """Parse one SMILES text into ``(error, atoms, bonds)``; ``error`` is None when valid.
+
+    Text after the first white space is a title and is ignored, as SMILES
+    readers do, so ``CCO\tCPD-1`` and ``CCO\r`` read as ethanol.
+    """
     if smiles is None:
         return "null", [], []
+    # White space ends a SMILES; what follows is a title (a compound id or name).
+    smiles = _WHITESPACE.split(smiles, 1)[0]
     if smiles == "":
         return "empty", [], []
     atoms: list[dict] = []

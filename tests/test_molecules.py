@@ -163,3 +163,9 @@ def test_epoch_shards_are_numbered(spark, sf001, tmp_path):
     lines = augment.sink_epoch_shards(spark, sf001, output_path=out, number_of_files=2)
     assert {r["shard"] for r in lines.select("shard").distinct().collect()} == {"000.smi", "001.smi"}
     assert {"shard=000.smi", "shard=001.smi"} <= set(os.listdir(out))
+
+
+def test_text_after_white_space_is_a_title():
+    assert key("CCO\tCPD-1") == key("CCO")
+    assert key("CCO\r") == key("CCO")
+    assert parse(" CCO")[0] == "empty"
