@@ -240,20 +240,23 @@ def parse(smiles: str | None) -> tuple[str | None, list[dict], list[dict]]:
     return _finish(atoms, bonds)
 
 
-def _finish(atoms: list[dict], bonds: list[dict], light: bool = False) -> tuple[str | None, list[dict], list[dict]]:
+def _finish(atoms: list[dict], bonds: list[dict], light: bool = False,
+            rings_known: bool = False) -> tuple[str | None, list[dict], list[dict]]:
     """Ring flags, neighbour lists and atom facts of a freshly built graph.
 
     ``light`` skips the facts only descriptors need, for graphs that are only
-    written out again.
+    written out again; ``rings_known`` keeps ring flags already set (cutting
+    acyclic bonds never changes ring membership).
     """
-    for a in atoms:
-        a["ring"] = False
-    for b in bonds:
-        b["ring"] = False
-    _mark_rings(len(atoms), bonds)
-    for b in bonds:
-        if b["ring"]:
-            atoms[b["a"]]["ring"] = atoms[b["b"]]["ring"] = True
+    if not rings_known:
+        for a in atoms:
+            a["ring"] = False
+        for b in bonds:
+            b["ring"] = False
+        _mark_rings(len(atoms), bonds)
+        for b in bonds:
+            if b["ring"]:
+                atoms[b["a"]]["ring"] = atoms[b["b"]]["ring"] = True
     for a in atoms:
         if a["arom"] and not a["ring"]:
             return "parse: aromatic atom outside a ring", [], []
@@ -832,14 +835,15 @@ def _preorder_of(atoms: list[dict]) -> tuple:
 def _fragment(atoms: list[dict], bonds: list[dict], keep: set[int], caps: list[tuple[int, int]]) -> tuple:
     """Subgraph on ``keep`` plus one ``*`` per (atom, label) in ``caps``."""
     index = {old: k for k, old in enumerate(sorted(keep))}
-    new_atoms = [_bare(atoms[i]) for i in sorted(keep)]
+    new_atoms = [dict(_bare(atoms[i]), ring=atoms[i]["ring"]) for i in sorted(keep)]
     new_bonds = [{"a": index[b["a"]], "b": index[b["b"]], "order": b["order"], "stereo": b["stereo"],
-                  "rotatable": False} for b in bonds if b["a"] in keep and b["b"] in keep]
+                  "ring": b["ring"], "rotatable": False} for b in bonds if b["a"] in keep and b["b"] in keep]
     for atom, label in caps:
         new_atoms.append({"el": "*", "arom": False, "charge": 0, "hexp": 0, "iso": 0, "chiral": "",
-                          "label": label, "bracket": label >= 0})
-        new_bonds.append({"a": index[atom], "b": len(new_atoms) - 1, "order": 1, "stereo": "", "rotatable": False})
-    return _finish(new_atoms, new_bonds, light=True)
+                          "label": label, "bracket": label >= 0, "ring": False})
+        new_bonds.append({"a": index[atom], "b": len(new_atoms) - 1, "order": 1, "stereo": "", "ring": False,
+                          "rotatable": False})
+    return _finish(new_atoms, new_bonds, light=True, rings_known=True)
 
 
 def _rooted_canonical(atoms: list[dict], bonds: list[dict]) -> str:
