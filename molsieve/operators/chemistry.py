@@ -14,7 +14,7 @@ from molsieve.functions import attachment as A
 from molsieve.functions import tokens as T
 from molsieve.operators import molecules as M
 from molsieve.operators.filters import DEFAULT_ELEMENTS, largest_component
-from molsieve.operators.smiles_codec import (canonical_of_text, neutralised, numbered_canonical,
+from molsieve.operators.smiles_codec import (canonical_of_text, longest_chain, neutralised, numbered_canonical,
                                               numbered_random, random_smiles, reassembled, rooted_random)
 
 
@@ -65,8 +65,8 @@ def with_graph_descriptors(df: DataFrame, column: str, names=None) -> DataFrame:
 
 def filter_long_chains(df: DataFrame, column: str, length: int = 5) -> DataFrame:
     """Drop molecules holding an unbranched acyclic chain of ``length`` or more carbons (and unreadable ones)."""
-    parsed = M.parse_texts(df, column)
-    ok = parsed.where(F.col("error").isNull() & ~M.has_long_chain(length)).select(column)
+    chains = _distinct_spread(df, column).withColumn("_chain", longest_chain(F.col(column)))
+    ok = chains.where(F.col("_chain") < length).select(column)
     return df.join(ok, column, "left_semi")
 
 

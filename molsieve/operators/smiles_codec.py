@@ -937,3 +937,17 @@ def scaffold_udf(smiles: pd.Series, cuts: pd.Series) -> pd.Series:
         e, a, b = _parsed(s)
         out.append(None if e else numbered_scaffold(a, b, _records(c)))
     return pd.Series(out, dtype=object)
+
+
+@_arrow_udf(T.IntegerType())
+def longest_chain(smiles: pd.Series) -> pd.Series:
+    """Arrow-batched longest unbranched acyclic carbon chain; null for unreadable texts.
+
+    Returns one number instead of the whole graph, so only an integer crosses
+    back from Python.
+    """
+    out = []
+    for s in smiles:
+        e, a, b = parse(s)
+        out.append(None if e else graph_facts(a, b)["longest_chain"])
+    return pd.Series(out, dtype=object)
