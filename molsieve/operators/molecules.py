@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from molsieve.operators.smiles_codec import canonical_smiles, parse_graph, random_smiles
+from molsieve.session import ship_package
 
 # Largest valence allowed for a neutral atom of each element; a charge moves
 # it up for N, O, S, P, Se, As and Te and down for other elements.
@@ -46,6 +47,7 @@ def spread_for_python(df: DataFrame, partitions: int | None = None) -> DataFrame
     molecule texts into one task; an explicit round-robin repartition to the
     configured shuffle width keeps every core busy and is never coalesced.
     """
+    ship_package(df.sparkSession)
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return df.repartition(n)
 
