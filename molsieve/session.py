@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
+import uuid
 import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,19 +39,19 @@ def build_session(master: str | None = None, app_name: str = "molsieve",
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the cluster.
 
-    Reads ``spark.checkpoint.dir`` from the session. Only when it is unset (a
-    local run or a test) is a fresh private folder created and registered.
+    Reads ``spark.checkpoint.dir`` from the session. Only a local run may leave
+    it unset; it then gets a fresh private folder. On a cluster the executors
+    could not share such a folder, so a missing setting is an error.
     """
-    configured = spark.conf.get(CHECKPOINT_KEY, None)
+    configured = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
-    if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return configured
-    local = tempfile.mkdtemp(prefix="molsieve-ckpt-")
-    spark.conf.set(CHECKPOINT_KEY, local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+        master = spark.sparkContext.master
+        if not re.match(r"local($|\[)", master):
+            raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder that all executors of {master} share")
+        configured = tempfile.mkdtemp(prefix="molsieve-ckpt-")
+        spark.conf.set(CHECKPOINT_KEY, configured)
+    spark.sparkContext.setCheckpointDir(configured)
+    return configured
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -62,6 +64,23 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def shared_path(spark: SparkSession, name: str) -> str:
+    """A new path below the shared checkpoint folder, for tables and files that later steps read again."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def write_and_read(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table in the shared folder and read it back.
+
+    Like a checkpoint it ends the lineage and survives lost executors; being
+    Parquet, it is compressed, can be read by column, and its size is known to
+    the optimizer.
+    """
+    path = shared_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_path(root: str, name: str) -> str:
     """Path of table ``name`` in a folder of Parquet tables."""
     return os.path.join(root, f"{name}.parquet")
@@ -78,19 +97,15 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers, once per Spark application.
 
-    The Arrow-batched steps refer to functions of this package, which workers
-    import by name. The package is zipped into the shared checkpoint folder
-    and added with ``addPyFile``, so executors get it even when it is not
-    installed on them.
+    Arrow-batched steps refer to functions of this package, which workers
+    import by name. The package is zipped into a temporary file of the driver,
+    and ``addPyFile`` serves it to the executors.
     """
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(checkpoint_dir(spark), f"pyfiles-{sc.applicationId}", "molsieve.zip")
-    if target.startswith("file:"):
-        target = target[len("file:"):]
-    os.makedirs(os.path.dirname(target), exist_ok=True)
+    target = os.path.join(tempfile.mkdtemp(prefix="molsieve-package-"), "molsieve.zip")
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(package_dir):
             for name in files:
