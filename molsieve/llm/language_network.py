@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from molsieve.llm.word_hashes import row_blocks, text_bytes
 from molsieve.session import ship_package
@@ -196,32 +197,34 @@ def train_network(labelled: DataFrame, text_col: str = "text", lang_col: str = "
 
 def _predicted(batches: Iterator[pa.RecordBatch], network: LanguageNetwork) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        data, offsets = text_bytes(batch.column(1))
-        lettered = batch.column(2).to_numpy(zero_copy_only=False)
+        data, offsets = text_bytes(batch.column("_text"))
+        lettered = batch.column("_lettered").to_numpy(zero_copy_only=False)
+        kept = batch.drop_columns(["_text", "_lettered"])
         for i, j in row_blocks(offsets, BLOCK_BYTES):
             shares = network.pooled(data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i])
             best = shares.argmax(axis=1)
             known = lettered[i:j].astype(bool) & (shares.max(axis=1) > 0)
             names = np.where(known, np.array(network.languages, dtype=object)[best], UNDETERMINED)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(i, j - i), pa.array(names, pa.string()),
-                 pa.array(np.where(known, np.clip(shares.max(axis=1), 0, 1), 0.0))], ["id", "lang_pred", "score"])
+            scores = np.where(known, np.clip(shares.max(axis=1), 0, 1), 0.0)
+            yield pa.RecordBatch.from_arrays([*kept.slice(i, j - i).columns, pa.array(names, pa.string()), pa.array(scores)],
+                                             [*kept.schema.names, "lang_pred", "score"])
 
 
-def predict_languages(documents: DataFrame, network: LanguageNetwork | None, id_col: str = "doc_id",
-                      text_col: str = "text") -> DataFrame:
-    """Label every byte of each whole text and pool the labels: the id, ``lang_pred`` and ``score`` (0 to 1).
+def predict_languages(documents: DataFrame, network: LanguageNetwork | None, text_col: str = "text",
+                      keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """Label every byte of each whole text and pool the labels: the columns ``keep``, ``lang_pred`` and ``score`` (0 to 1).
 
     A null text, one without letters, or any text without a network is ``und``
-    with score 0.
+    with score 0. Only the text is used to predict; other columns just pass by.
     """
     ship_package(documents.sparkSession)
-    own = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"),
-                           F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False)).alias("lettered"))
     if network is None:
-        return own.select(F.col("id").alias(id_col), F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
-    return own.mapInArrow(partial(_predicted, network=network), "id long, lang_pred string, score double").withColumnRenamed(
-        "id", id_col)
+        return documents.select(*keep, F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+    text = F.col(text_col).cast("string")
+    own = documents.select(*keep, text.alias("_text"), F.coalesce(text.rlike(r"\p{L}"), F.lit(False)).alias("_lettered"))
+    schema = StructType([*own.drop("_text", "_lettered").schema, StructField("lang_pred", StringType()),
+                         StructField("score", DoubleType())])
+    return own.mapInArrow(partial(_predicted, network=network), schema)
 
 
 def held_out(document_id: Column) -> Column:
