@@ -122,6 +122,34 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .filter(100 * shared >= percent * (F.col("size_u") + F.col("size_v") - shared)).select("u", "v"))
 
 
+def _split_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members of the buckets that hold several components, with their ``component`` and the bucket's largest, ``main``."""
+    placed = (members.join(groups, F.col("first") == F.col("node"), "left")
+              .select(*members.columns, F.coalesce("component", "first").alias("component")))
+    main = (placed.groupBy("bucket", "component").agg(F.count("*").alias("size")).groupBy("bucket")
+            .agg(F.count("*").alias("components"), F.max_by("component", F.struct("size", "component")).alias("main"))
+            .filter("components > 1").select("bucket", "main"))
+    return write_and_read(placed.join(main, "bucket"), "split-buckets")
+
+
+def _remaining_pairs(split: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Pairs of different components that share a bucket, one row each, unless their sizes alone rule a link out.
+
+    Members of the main component need no comparison with each other. A pair
+    that shares several buckets is made in the first of them only.
+    """
+    rows = split.join(classes.select("first", "bands"), "first")
+    one = rows.filter("component != main").select(
+        "bucket", F.col("first").alias("u"), F.col("size").alias("size_u"), F.col("component").alias("of"),
+        F.expr("slice(bands, 1, band)").alias("earlier"))
+    other = rows.select("bucket", F.col("first").alias("v"), F.col("size").alias("size_v"), "component", "main",
+                        F.expr("slice(bands, 1, band)").alias("other_earlier"))
+    fits = ((F.col("of") != F.col("component")) & ((F.col("component") == F.col("main")) | (F.col("u") < F.col("v")))
+            & (100 * F.least("size_u", "size_v") >= percent * F.greatest("size_u", "size_v"))
+            & ~F.arrays_overlap("earlier", "other_earlier"))
+    return one.join(other, "bucket").filter(fits).select("u", "size_u", "v", "size_v").distinct()
+
+
 def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5,
                     percent: int = 80, bands: int = BANDS, rows_per_band: int = ROWS_PER_BAND) -> DataFrame:
     """Group documents whose sets of word shingles have a Jaccard similarity of at least ``percent`` percent.
@@ -134,12 +162,12 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     fewer words than a shingle has its whole word sequence as its one shingle;
     a null text or one without words is linked with nothing and keeps itself.
     Texts with the same set form a class from the start, so a large group of
-    copies counts once. Candidates share a band. In each bucket of a band,
-    three representatives are compared with all members, which ties large
-    groups together with a few links per document. Only where a bucket still
-    holds several components are the members outside its largest component
-    compared with all members of other components. Every link is confirmed on
-    the full sets.
+    copies counts once. Candidates share a band. In each bucket of a band, the
+    member with most neighbours is compared with all others, which ties large
+    groups together with a few links per document. Where a bucket still holds
+    several components, the members outside its largest one are compared with
+    three members of that one, and those still outside with all members of
+    other components. Every link is confirmed on the full sets.
     """
     spark = documents.sparkSession
     ship_package(spark)
@@ -151,40 +179,41 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
         described.filter("n_shingles > 0").groupBy("set_key")
         .agg(F.min("id").alias("first"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands")),
         "classes")
-    banded = classes.select("first", "size", F.explode("bands").alias("bucket"))
-    shared = banded.groupBy("bucket").agg(
-        F.min("first").alias("low"), F.max("first").alias("high"),
-        F.min_by("first", F.xxhash64("first", "bucket")).alias("middle")).filter("low < high")
+    banded = classes.select("first", "size", F.posexplode("bands").alias("band", "bucket"))
+    shared = banded.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
     members = write_and_read(banded.join(shared, "bucket"), "buckets")
     wanted = write_and_read(members.select(F.col("first").alias("id")).distinct(), "candidates")
     few = wanted.count() <= MOST_IDS_TO_BROADCAST
     sets = write_and_read(
         texts.join(F.broadcast(wanted) if few else wanted, "id", "left_semi")
         .mapInArrow(partial(_sets, shingle_words=shingle_words), "id long, shingles array<long>"), "shingle-sets")
-
     sizes = classes.select(F.col("first").alias("v"), F.col("size").alias("size_v"))
-    pairs = (members.select(F.col("first").alias("u"), F.col("size").alias("size_u"),
-                            F.explode(F.array_distinct(F.array("low", "high", "middle"))).alias("v"))
-             .filter("u != v").distinct().join(sizes, "v"))
+
+    # A document with many neighbours stands for its buckets; in a group of copies it is mostly the same one everywhere.
+    known = members.groupBy("first").agg(F.sum("n").alias("neighbours"))
+    hubs = (members.select("bucket", "first").join(known, "first").groupBy("bucket")
+            .agg(F.max_by("first", F.struct("neighbours", -F.col("first"))).alias("v")))
+    pairs = (members.select("bucket", F.col("first").alias("u"), F.col("size").alias("size_u")).join(hubs, "bucket")
+             .filter("u != v").select("u", "size_u", "v").distinct().join(sizes, "v"))
     links = write_and_read(_confirmed(pairs, sets, percent), "confirmed-links")
     groups = connected_components(links)
 
-    placed = (members.select("bucket", "first", "size").join(groups, F.col("first") == F.col("node"), "left")
-              .select("bucket", "first", "size", F.coalesce("component", "first").alias("component")))
-    main = (placed.groupBy("bucket", "component").agg(F.count("*").alias("n")).groupBy("bucket")
-            .agg(F.count("*").alias("n"), F.max_by("component", F.struct("n", "component")).alias("main"))
-            .filter("n > 1").select("bucket", "main"))
-    split = write_and_read(placed.join(main, "bucket"), "split-buckets")
-    outside = split.filter("component != main").select(
-        "bucket", F.col("first").alias("u"), F.col("size").alias("size_u"), F.col("component").alias("of"))
-    others = split.select("bucket", F.col("first").alias("v"), F.col("size").alias("size_v"), "component", "main")
-    rest = (outside.join(others, "bucket")
-            .filter((F.col("of") != F.col("component")) & ((F.col("component") == F.col("main")) | (F.col("u") < F.col("v")))
-                    & (100 * F.least("size_u", "size_v") >= percent * F.greatest("size_u", "size_v")))
-            .select("u", "size_u", "v", "size_v").distinct())
-    more = write_and_read(_confirmed(rest, sets, percent), "confirmed-links")
-    if not more.isEmpty():
-        groups = connected_components(links.union(more))
+    split = _split_buckets(members, groups)
+    if not split.isEmpty():
+        inside = split.filter("component = main").groupBy("bucket").agg(
+            F.min("first").alias("low"), F.max("first").alias("high"),
+            F.min_by("first", F.xxhash64("first", "bucket")).alias("middle"))
+        pairs = (split.filter("component != main").join(inside, "bucket")
+                 .select(F.col("first").alias("u"), F.col("size").alias("size_u"),
+                         F.explode(F.array_distinct(F.array("low", "high", "middle"))).alias("v"))
+                 .distinct().join(sizes, "v"))
+        links = links.union(write_and_read(_confirmed(pairs, sets, percent), "confirmed-links"))
+        groups = connected_components(links)
+        split = _split_buckets(split.select(members.columns), groups)
+    if not split.isEmpty():
+        links = links.union(write_and_read(_confirmed(_remaining_pairs(split, classes, percent), sets, percent),
+                                           "confirmed-links"))
+        groups = connected_components(links)
 
     first = classes.select("set_key", "first").join(groups, F.col("first") == F.col("node"), "left").select(
         "set_key", F.coalesce("component", "first").alias("component"))
