@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from molsieve.llm.byte_bpe import BLOCK_BYTES, SliceEncoder
 from molsieve.llm.word_hashes import row_blocks, text_bytes
-from molsieve.session import ship_package
+from molsieve.session import ship_package, shared_path
 
 LONGEST_CODE = 18
 # Ids between two checkpoints of a block; all stretches between checkpoints are decoded side by side.
@@ -136,37 +136,42 @@ def _code(lengths: bytes) -> HuffmanCode:
     return HuffmanCode(np.frombuffer(lengths, dtype=np.uint8))
 
 
-def _counted(batches: Iterator[pa.RecordBatch], definition) -> Iterator[pa.RecordBatch]:
-    encoder, totals = _encoder(definition.value), np.zeros(0, dtype=np.int64)
+def _encoded(batches: Iterator[pa.RecordBatch], definition) -> Iterator[pa.RecordBatch]:
+    encoder, part, block = _encoder(definition.value), TaskContext.get().partitionId(), 0
     for batch in batches:
-        data, offsets = text_bytes(batch.column(0))
+        data, offsets = text_bytes(batch.column(1))
         for i, j in row_blocks(offsets, BLOCK_BYTES):
-            _, number, ids, starts = encoder.distinct(data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i])
-            times = np.repeat(np.bincount(number, minlength=len(starts) - 1), np.diff(starts))
-            found = np.bincount(ids, weights=times).astype(np.int64) if len(ids) else np.zeros(0, np.int64)
+            ids, bounds = encoder.encode(data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i])
+            yield pa.RecordBatch.from_arrays([
+                pa.array([part], pa.int32()), pa.array([block], pa.int32()),
+                pa.array([batch.column(0).slice(i, j - i).to_pylist()], pa.list_(pa.int64())),
+                pa.array([np.diff(bounds) + 1], pa.list_(pa.int64())),
+                pa.array([np.insert(ids, bounds[1:], END_ID).astype("<u4").tobytes()], pa.binary())],
+                ["part", "block", "doc_ids", "n_ids", "ids"])
+            block += 1
+
+
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    totals = np.zeros(1, dtype=np.int64)
+    for batch in batches:
+        for ids in batch.column(0):
+            found = np.bincount(np.frombuffer(ids.as_buffer(), dtype="<u4"))
             if len(found) > len(totals):
                 totals, found = found, totals
             totals[:len(found)] += found
-        totals = totals if len(totals) else np.zeros(1, np.int64)
-        totals[END_ID] += len(batch)
     used = np.flatnonzero(totals)
     yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(totals[used])], ["id", "n"])
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], definition, lengths) -> Iterator[pa.RecordBatch]:
-    encoder, code, part, block = _encoder(definition.value), _code(lengths.value), TaskContext.get().partitionId(), 0
+def _coded(batches: Iterator[pa.RecordBatch], lengths) -> Iterator[pa.RecordBatch]:
+    code = _code(lengths.value)
     for batch in batches:
-        data, offsets = text_bytes(batch.column(1))
-        for i, j in row_blocks(offsets, BLOCK_BYTES):
-            ids, bounds = encoder.encode(data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i])
-            ids = np.insert(ids, bounds[1:], END_ID)
-            bits, checkpoints = code.encode(ids)
-            yield pa.RecordBatch.from_arrays([
-                pa.array([part], pa.int32()), pa.array([block], pa.int32()),
-                pa.array([batch.column(0).slice(i, j - i).to_pylist()], pa.list_(pa.int64())),
-                pa.array([np.diff(bounds) + 1], pa.list_(pa.int64())), pa.array([checkpoints], pa.list_(pa.int64())),
-                pa.array([bits], pa.binary())], ["part", "block", "doc_ids", "n_ids", "checkpoints", "bits"])
-            block += 1
+        for row in range(len(batch)):
+            one = batch.slice(row, 1)
+            bits, checkpoints = code.encode(np.frombuffer(one.column(4)[0].as_buffer(), dtype="<u4"))
+            yield pa.RecordBatch.from_arrays(
+                [*one.columns[:4], pa.array([checkpoints], pa.list_(pa.int64())), pa.array([bits], pa.binary())],
+                ["part", "block", "doc_ids", "n_ids", "checkpoints", "bits"])
 
 
 def write_token_files(documents: DataFrame, tokenizer_file: str, path: str, id_col: str = "doc_id",
@@ -177,23 +182,30 @@ def write_token_files(documents: DataFrame, tokenizer_file: str, path: str, id_c
     counts over all documents, and ``blocks`` the coded ids. A row of ``blocks``
     is a block that can be decoded by itself: its documents and their numbers
     of ids, the bits, and the bit offset of every 256th id. ``part`` and
-    ``block`` give the order. A null text is an empty one.
+    ``block`` give the order. A null text is an empty one; repeated rows are
+    written as often as they occur. Texts are encoded once: the plain ids wait
+    in the shared folder until the code is known.
     """
     spark = documents.sparkSession
     ship_package(spark)
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = spark.sparkContext.broadcast(file.read())
     own = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    counts = (own.select("text").mapInArrow(partial(_counted, definition=definition), "id long, n long")
+    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    place = "part int, block int, doc_ids array<long>, n_ids array<long>"
+    plain = shared_path(spark, "plain-token-ids")
+    (own.repartitionByRange(width, "id").sortWithinPartitions("id")
+     .mapInArrow(partial(_encoded, definition=definition), f"{place}, ids binary")
+     .write.option("compression", "zstd").parquet(plain))
+    blocks = spark.read.parquet(plain)
+    counts = (blocks.select("ids").mapInArrow(_counted, "id long, n long")
               .groupBy("id").agg(F.sum("n").alias("n")).toPandas())  # one row per entry of the vocabulary at most
     totals = np.zeros(int(counts["id"].max()) + 1 if len(counts) else 1, dtype=np.int64)
     totals[counts["id"].to_numpy(np.int64)] = counts["n"].to_numpy(np.int64)
     lengths = code_lengths(totals)
     spark.createDataFrame([(lengths.tobytes(),)], "lengths binary").coalesce(1).write.parquet(f"{path}/lengths")
-    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (own.repartitionByRange(width, "id").sortWithinPartitions("id")
-     .mapInArrow(partial(_blocks, definition=definition, lengths=spark.sparkContext.broadcast(lengths.tobytes())),
-                 "part int, block int, doc_ids array<long>, n_ids array<long>, checkpoints array<long>, bits binary")
+    (blocks.mapInArrow(partial(_coded, lengths=spark.sparkContext.broadcast(lengths.tobytes())),
+                       f"{place}, checkpoints array<long>, bits binary")
      .write.option("compression", "uncompressed").parquet(f"{path}/blocks"))
 
 
