@@ -156,7 +156,8 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
 
     Returns one row per document: the id, ``n_shingles`` (size of its set),
     ``component_id`` (smallest id it reaches over links, itself included) and
-    ``kept`` (whether it is that smallest one). Ids are distinct integers.
+    ``kept`` (whether it is that smallest one). Ids are integers; repeated rows
+    stay repeated, and a row without an id is linked with nothing and kept.
 
     Words are lower-cased (A-Z) runs without ASCII white space. A text with
     fewer words than a shingle has its whole word sequence as its one shingle;
@@ -176,7 +177,7 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
         partial(_describe, shingle_words=shingle_words, bands=bands, rows=rows_per_band),
         "id long, n_shingles long, set_key binary, bands array<long>"), "signatures")
     classes = write_and_read(
-        described.filter("n_shingles > 0").groupBy("set_key")
+        described.filter("n_shingles > 0 and id is not null").groupBy("set_key")
         .agg(F.min("id").alias("first"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands")),
         "classes")
     banded = classes.select("first", "size", F.posexplode("bands").alias("band", "bucket"))
@@ -218,5 +219,5 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     first = classes.select("set_key", "first").join(groups, F.col("first") == F.col("node"), "left").select(
         "set_key", F.coalesce("component", "first").alias("component"))
     return (described.select("id", "n_shingles", "set_key").join(first, "set_key", "left")
-            .select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "id").alias("component_id"))
-            .withColumn("kept", F.col(id_col) == F.col("component_id")))
+            .select(F.col("id").alias(id_col), "n_shingles", F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component_id"))
+            .withColumn("kept", F.coalesce(F.col(id_col) == F.col("component_id"), F.lit(True))))

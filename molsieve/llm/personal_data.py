@@ -117,8 +117,10 @@ def learnt_spans(texts: DataFrame, base: DataFrame) -> DataFrame:
               .select("id", F.explode(_identifiers(F.col("text"))).alias("place")).select("id", "place.*")
               .withColumn("kind", _plausible_kind(F.col("value")))
               .join(patterns.select("context", "kind"), ["context", "kind"])
-              .withColumn("end", F.col("start") + F.length("value")).join(base, "id")
-              .filter(~F.exists("base", lambda b: (b["start"] < F.col("end")) & (b["end"] > F.col("start")))).drop("base"))
+              .withColumn("end", F.col("start") + F.length("value"))
+              .join(base.filter(F.size("base") > 0).dropDuplicates(["id"]), "id", "left")
+              .filter(~F.coalesce(F.exists("base", lambda b: (b["start"] < F.col("end")) & (b["end"] > F.col("start"))), F.lit(False)))
+              .drop("base"))
     places = write_and_read(places, "identifier-places")
     edges = (places.groupBy("context", "kind", "value").agg(F.count("*").alias("n")).withColumn("seed", F.lit(False))
              .unionByName(seeds.withColumn("seed", F.lit(True))).join(patterns, ["context", "kind"])
@@ -144,13 +146,14 @@ def find_personal_data(documents: DataFrame, id_col: str = "doc_id", text_col: s
     0. ``base`` has the matches of the fixed patterns: e-mail addresses; four
     dotted numbers up to 255; 14 to 19 digits that pass the Luhn checksum; and
     international phone numbers of 10 to 15 digits. ``all_spans`` adds what
-    :func:`learnt_spans` discovers. A null text has no spans. Ids are distinct.
+    :func:`learnt_spans` discovers. A null text has no spans; repeated rows stay
+    repeated.
     """
     texts = documents.select(F.col(id_col).cast("long").alias("id"),
                              F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     base = write_and_read(texts.select("id", _base_spans(F.col("text")).alias("base")), "personal-data")
     more = learnt_spans(texts, base).groupBy("id").agg(
-        F.collect_list(F.struct("start", "kind", "end", "value")).alias("more"))
+        F.collect_set(F.struct("start", "kind", "end", "value")).alias("more"))
     kind = "array<struct<start:int,kind:int,end:int,value:string>>"
     own = F.transform("base", lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"),
                                                  s["value"].alias("value"))).cast(kind)

@@ -119,8 +119,8 @@ def vector_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: st
 
     Returns one row per vector: the id, ``n_links`` (other vectors linked to it
     directly), ``component_id`` (smallest id it reaches, itself included) and
-    ``kept`` (whether it is that smallest one). Ids are distinct integers. A
-    vector without a label, or one that is null, empty, all zero or has a null or
+    ``kept`` (whether it is that smallest one). Ids are integers; repeated rows
+    count once and stay repeated. A vector without an id or a label, or one that is null, empty, all zero or has a null or
     non-finite component, is linked with nothing. Vectors of different lengths
     are never linked.
 
@@ -134,17 +134,17 @@ def vector_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: st
     ship_package(spark)
     own = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).cast("string").alias("label"),
                          F.col(vector_col).cast("array<double>").alias("vector"))
-    valid = (F.col("label").isNotNull() & F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
+    valid = (F.col("id").isNotNull() & F.col("label").isNotNull() & F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
              & F.exists("vector", lambda x: x != 0))
     # Scaling by the largest component first keeps the squares of very large or small vectors in range.
     scaled = F.transform("vector", lambda x: x / F.array_max(F.transform("vector", F.abs)))
     norm = F.sqrt(F.aggregate("scaled", F.lit(0.0), lambda s, x: s + x * x))
     usable = own.filter(valid).withColumn("key", F.sha2(F.concat_ws(",", F.col("vector").cast("array<string>")), 256))
-    members = write_and_read(usable.select("id", "label", "key"), "vector-keys")
+    members = write_and_read(usable.select("id", "label", "key").dropDuplicates(["id"]), "vector-keys")
     classes = members.groupBy("label", "key").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     classes = write_and_read(classes, "vector-classes")
     points = write_and_read(
-        own.join(classes.select("id", "copies"), "id").withColumn("scaled", scaled)
+        own.join(classes.select("id", "copies"), "id").dropDuplicates(["id"]).withColumn("scaled", scaled)
         .select("id", "label", "copies", F.transform("scaled", lambda x: x / norm).alias("vector")), "unit-vectors")
     coded = write_and_read(points.select("id", "vector").mapInArrow(
         partial(_codes, tables=tables, bits=bits, seed=seed), "id long, codes binary, code_list array<int>"), "sign-codes")
@@ -174,4 +174,4 @@ def vector_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: st
     return own.select("id").join(result, "id", "left").select(
         F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
         F.coalesce("component", "id").alias("component_id"),
-        (F.coalesce("component", "id") == F.col("id")).alias("kept"))
+        F.coalesce(F.coalesce("component", "id") == F.col("id"), F.lit(True)).alias("kept"))

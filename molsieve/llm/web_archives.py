@@ -28,7 +28,8 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
 
     Of pages with equal payloads of at least ``smallest_revisit`` bytes, the one
     with the smallest id is stored as a response and the others as revisits that
-    refer to it and hold no payload. Ids are distinct integers.
+    refer to it and hold no payload. Ids are integers; repeated rows are written
+    as often as they occur.
     """
     own = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).cast("string").alias("url"),
                        F.coalesce(F.col(html_col).cast("string"), F.lit("")).alias("html"))
@@ -37,7 +38,7 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     large = digests.filter(F.col("size") >= smallest_revisit)
     firsts = (large.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last"))
               .filter("first < last").select("digest", "first"))
-    revisits = write_and_read(large.join(firsts, "digest").filter("id != first").select("id", "first"), "revisits")
+    revisits = write_and_read(large.join(firsts, "digest").filter("id != first").select("id", "first").distinct(), "revisits")
     revisit = F.col("first").isNotNull()
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
                     size.cast("string"), F.lit(GAP))
@@ -45,7 +46,7 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     url = F.regexp_replace(F.coalesce("url", F.lit("about:blank")), r"[\x00-\x20]", "")
     head = F.concat(
         F.lit(MAGIC), F.lit("WARC-Type: "), F.when(revisit, "revisit").otherwise("response"),
-        F.lit("\r\nWARC-Record-ID: <urn:page:"), F.col("id").cast("string"),
+        F.lit("\r\nWARC-Record-ID: <urn:page:"), F.coalesce(F.col("id").cast("string"), F.lit("")),
         F.lit(f">\r\nWARC-Date: {ARCHIVE_DATE}\r\nWARC-Target-URI: "), url,
         F.lit("\r\nWARC-Payload-Digest: sha256:"), digest,
         F.when(revisit, F.concat(F.lit("\r\nWARC-Refers-To: <urn:page:"), F.col("first").cast("string"),
@@ -180,7 +181,7 @@ def _parsed(records: DataFrame) -> DataFrame:
         return F.nullif(F.regexp_extract(head, rf"(?im)^{name}:[ \t]*([^\r\n]*)", 1), F.lit(""))
 
     def number(value: Column) -> Column:
-        return F.nullif(F.regexp_extract(value, r"([0-9]+)>$", 1), F.lit("")).cast("long")
+        return F.nullif(F.regexp_extract(value, r"(-?[0-9]+)>$", 1), F.lit("")).cast("long")
 
     head = F.substring_index("value", GAP, 1)
     found = records.select(head.alias("head"), F.substring("value", F.length(head) + len(GAP) + 1, F.length("value")).alias("block"))
