@@ -13,18 +13,6 @@ from molsieve.operators.profile import with_token_descriptors
 # Elements the default standardisation keeps (hydrogen is implicit or explicit).
 DEFAULT_ELEMENTS = ("H", "C", "N", "O", "F", "S", "Cl", "Br")
 
-# Largest lookup table that is pulled to the driver and inlined into a predicate.
-MAX_INLINE_VALUES = 10_000
-
-
-def small_values(df: DataFrame, column: str, limit: int = MAX_INLINE_VALUES) -> list:
-    """Distinct values of a small configuration table, with its size checked first."""
-    values = df.select(column).where(F.col(column).isNotNull()).distinct()
-    rows = values.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"{column}: more than {limit} distinct values; use a join instead")
-    return sorted(r[0] for r in rows)
-
 
 def filter_heavy_atoms(df: DataFrame, column: str = "smiles", low: int = 2, high: int = 70) -> DataFrame:
     """Keep molecules whose heavy-atom count (all dot-joined parts) is in ``[low, high]``."""
@@ -54,14 +42,10 @@ def filter_blocked_patterns(df: DataFrame, patterns: DataFrame, column: str = "s
                             pattern_column: str = "pattern") -> DataFrame:
     """Drop rows whose text contains any pattern as a literal, case-sensitive substring.
 
-    The pattern list is a small configuration table; its size is checked before
-    it is inlined as an array literal, so the filter runs map-side.
+    Null patterns and null texts match nothing.
     """
-    values = small_values(patterns, pattern_column)
-    if not values:
-        return df
-    arr = F.array(*[F.lit(v) for v in values])
-    return df.where(~F.exists(arr, lambda p: F.instr(F.col(column), p) > 0))
+    wanted = patterns.select(F.col(pattern_column).alias("_blocked")).where("_blocked is not null").distinct()
+    return df.join(wanted, F.contains(F.col(column), F.col("_blocked")), "left_anti")
 
 
 def filter_rare_tokens(df: DataFrame, keys: list[str], column: str = "smiles",

@@ -32,6 +32,10 @@ MONOISOTOPIC_MASS = {
     "Te": (129.9062244, 130), "I": (126.904473, 127), "Pt": (194.9647911, 195), "Hg": (201.970643, 202),
 }
 HYDROGEN_MASS = 1.00782503207
+# Exact masses of isotopes that molecule texts name, by element and mass number.
+ISOTOPE_MASS = {"H2": 2.0141017778, "H3": 3.0160492777, "C13": 13.0033548378, "C14": 14.003241989, "N15": 15.0001088982,
+                "O17": 16.99913170, "O18": 17.9991610, "F18": 18.0009380, "S34": 33.96786690, "Cl37": 36.96590259,
+                "Br81": 80.9162906}
 HEAVY_EXCLUDED = ("H", "*")
 GRAPH_COLUMNS = ["error", "atoms", "bonds", "components", "aromatic_rings", "longest_chain"]
 
@@ -63,7 +67,8 @@ def reject_reason() -> Column:
     """Why a parsed molecule is unusable: its parse error or an over-valent atom; null when valid."""
     def over(a: Column) -> Column:
         base = F.try_element_at(_lit_map(MAX_VALENCE), a["el"])
-        shift = F.when(a["el"].isin("N", "O", "S", "P", "Se", "As", "Te"), a["charge"]).otherwise(-F.abs(a["charge"]))
+        shift = F.when(a["el"].isin("N", "O", "S", "P", "Se", "As", "Te"), a["charge"]).when(
+            a["el"] == "B", -a["charge"]).otherwise(-F.abs(a["charge"]))
         return F.coalesce(a["valence"] > base + shift, F.lit(False))
 
     return F.when(F.col("error").isNotNull(), F.col("error")).when(F.exists("atoms", over), F.lit("valence"))
@@ -84,7 +89,8 @@ def mol_wt() -> Column:
 
     def atom_mass(a: Column) -> Column:
         base = F.try_element_at(masses, a["el"])
-        shifted = F.when(a["iso"] > 0, base + (a["iso"] - F.try_element_at(numbers, a["el"]))).otherwise(base)
+        shifted = F.when(a["iso"] > 0, F.coalesce(
+            F.try_element_at(_lit_map(ISOTOPE_MASS), F.concat(a["el"], a["iso"].cast("string"))), base + (a["iso"] - F.try_element_at(numbers, a["el"])))).otherwise(base)
         return F.when(a["el"] == "*", F.lit(0.0)).otherwise(shifted) + a["h"] * F.lit(HYDROGEN_MASS)
 
     return F.aggregate("atoms", F.lit(0.0).cast("double"), lambda acc, a: acc + atom_mass(a))
@@ -103,7 +109,7 @@ def hbond_acceptors() -> Column:
     OH is not an acceptor); negatively charged O or S; neutral trivalent N whose
     single-bonded neighbours carry no acyclic double bond to O, N, P or S
     (amide and sulfonamide N are not acceptors); aromatic n without hydrogen,
-    aromatic o and s; and F.
+    and aromatic o and s.
     """
     def acceptor(a: Column) -> Column:
         os_ = a["el"].isin("O", "S") & ~a["arom"]
@@ -113,8 +119,7 @@ def hbond_acceptors() -> Column:
             | (os_ & neutral & (a["valence"] == 2) & (a["h"] == 1) & ~a["nbr_double_onps"])
             | (os_ & (a["charge"] < 0))
             | ((a["el"] == "N") & ~a["arom"] & neutral & (a["valence"] == 3) & ~a["nbr_single_acyclic_double_onps"])
-            | (a["arom"] & neutral & (((a["el"] == "N") & (a["h"] == 0)) | a["el"].isin("O", "S")))
-            | (a["el"] == "F"))
+            | (a["arom"] & neutral & (((a["el"] == "N") & (a["h"] == 0)) | a["el"].isin("O", "S"))))
 
     return _count(acceptor)
 

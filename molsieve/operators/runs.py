@@ -15,9 +15,6 @@ from pyspark.sql.window import Window
 
 from molsieve.functions import tokens as T
 
-# Largest number of runs whose id table is broadcast to the memory rows.
-MAX_BROADCAST_RUNS = 100_000
-
 
 def unpack_scaffold_field(memories: DataFrame, column: str = "scaffold") -> DataFrame:
     """Split the packed field into ``core`` and ``decorations`` and check them.
@@ -47,11 +44,8 @@ def run_ids(memories: DataFrame) -> DataFrame:
 
 
 def with_run_ids(memories: DataFrame) -> DataFrame:
-    """Add ``run_id``; the id table is broadcast only when its size is within bounds."""
-    ids = run_ids(memories)
-    n = ids.count()
-    ids = F.broadcast(ids) if n <= MAX_BROADCAST_RUNS else ids
-    return memories.join(ids, "run_path")
+    """Add ``run_id``, the rank of the run's path."""
+    return memories.join(run_ids(memories), "run_path")
 
 
 def union_runs(frames: list[DataFrame]) -> DataFrame:

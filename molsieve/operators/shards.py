@@ -12,9 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-# Largest shard mapping (directories x permutations x shards) that is broadcast.
-MAX_BROADCAST_MAPPING = 1_000_000
-
 
 def shard_names(lines: DataFrame) -> DataFrame:
     """Distinct ``(directory, shard)`` of a shard-line table."""
@@ -50,12 +47,9 @@ def permutation_manifest(mapping: DataFrame) -> DataFrame:
 def apply_shard_permutations(lines: DataFrame, mapping: DataFrame) -> DataFrame:
     """One copy of every line per permutation, under its shard's destination name.
 
-    The mapping has one row per directory, permutation and shard; it is
-    broadcast when its size is within bounds, so the lines are never shuffled.
+    The mapping has one row per directory, permutation and shard.
     """
     m = mapping.select("directory", "permutation", F.col("source").alias("shard"), "dest")
-    if m.count() <= MAX_BROADCAST_MAPPING:
-        m = F.broadcast(m)
     joined = lines.join(m, ["directory", "shard"])
     return joined.select("directory", "permutation", F.col("shard").alias("source"),
                          F.col("dest").alias("shard"), "line_no", "value")

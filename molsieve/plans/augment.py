@@ -6,7 +6,7 @@ different partitioning gives the same copy.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from molsieve.operators import chemistry as Ch
@@ -16,18 +16,24 @@ from molsieve.sinks import writers
 
 
 def _slices(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "slices").select(*S.COLUMNS).where(F.col("decorations").isNotNull())
+    return read_table(spark, root, "slices").select(*S.COLUMNS)
+
+
+def _respelled(slices: DataFrame, seed: int, epoch: Column | int) -> DataFrame:
+    """Respell the slices; those without decorations have nothing to pair with their points and stay as they are."""
+    whole = F.col("decorations").isNotNull()
+    return Ch.randomise_slices(slices.where(whole), seed, epoch).select(slices.columns).union(slices.where(~whole))
 
 
 def randomise_slices(spark: SparkSession, root: str, seed: int = 0) -> DataFrame:
     """Each slice respelled at random, decorations kept on their points; ``original`` unchanged."""
-    return Ch.randomise_slices(_slices(spark, root), seed, 0)
+    return _respelled(_slices(spark, root), seed, 0)
 
 
 def expand_epochs_of(slices: DataFrame, number_of_files: int, seed: int = 0) -> DataFrame:
     """``number_of_files`` independent randomised copies, tagged ``epoch`` 0..n-1."""
     copies = slices.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(number_of_files - 1))))
-    return Ch.randomise_slices(copies, seed, F.col("epoch"))
+    return _respelled(copies, seed, F.col("epoch"))
 
 
 def expand_epochs(spark: SparkSession, root: str, number_of_files: int = 2, seed: int = 0) -> DataFrame:

@@ -38,10 +38,12 @@ def file_shuffling(spark: SparkSession, root: str, output_path: str | None = Non
     mapping = Sh.shard_permutations(Sh.shard_names(lines), n_permutations, seed)
     copies = Sh.apply_shard_permutations(lines, mapping)
     if output_path:
-        writers.write_lines(copies.withColumnRenamed("value", "line"),
+        shard = ["permutation", "directory", "shard"]
+        writers.write_lines(copies.withColumnRenamed("value", "line").repartition(*shard)
+                            .sortWithinPartitions(*shard, "line_no"),
                             os.path.join(output_path, "permutations"),
                             partition_by=["permutation", "directory", "shard"])
         if save_permutations:
-            writers.write_report_csv(Sh.permutation_manifest(mapping), os.path.join(output_path, "permutation_list"),
-                                     order_by=["directory", "permutation"], sep="\t")
+            writers.write_lines(Sh.permutation_manifest(mapping).orderBy("directory", "permutation"),
+                                os.path.join(output_path, "permutation_list"))
     return copies.select("directory", "permutation", "shard", "line_no", "value")

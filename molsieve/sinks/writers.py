@@ -47,13 +47,6 @@ def write_report_csv(df: DataFrame, path: str, order_by=None, sep: str = ",",
     """
     out = df.orderBy(*order_by) if order_by else df
     (out.write.mode(mode).option("header", "true").option("sep", sep)
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .option("emptyValue", "").option("nullValue", "").csv(path))
 
-
-def write_json_lines(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    df.write.mode(mode).json(path)
-
-
-def array_as_json(c) -> F.Column:
-    """An array column as JSON text, for tab-separated reports."""
-    return F.to_json(c)
