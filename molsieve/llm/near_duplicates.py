@@ -8,9 +8,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from molsieve.llm.blocks import group_starts, smallest_reached, whole_groups
 from molsieve.llm.components import connected_components
 from molsieve.llm.word_hashes import mix, row_blocks, shingle_sets, text_bytes
 from molsieve.session import ship_package, write_and_read
@@ -20,6 +21,10 @@ BANDS = 28
 ROWS_PER_BAND = 5
 # Ids of documents to look up are sent to all executors up to this many (16 MB as longs), and joined by shuffle beyond.
 MOST_IDS_TO_BROADCAST = 2_000_000
+# Documents compared in one step: two blocks of at most about this many documents and shingles (8 MB).
+BLOCK_ROWS = 1024
+BLOCK_SHINGLES = 1 << 20
+MATRIX_CELLS = 1 << 22
 
 _PLACE_SEED = 0xA24BAED4963EE407
 _VALUE_SEED = 0x9FB21C651E98DF25
@@ -132,22 +137,77 @@ def _split_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
     return write_and_read(placed.join(main, "bucket"), "split-buckets")
 
 
-def _remaining_pairs(split: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """Pairs of different components that share a bucket, one row each, unless their sizes alone rule a link out.
+def _shared_counts(values: np.ndarray, sizes: np.ndarray, left: np.ndarray) -> np.ndarray:
+    """Number of common elements of each set in ``left`` with every set; ``values`` holds all sets in a row.
 
-    Members of the main component need no comparison with each other. A pair
-    that shares several buckets is made in the first of them only.
+    Elements are columns of a 0/1 matrix, built and multiplied a few columns at
+    a time. Those that only one set holds are left out.
     """
-    rows = split.join(classes.select("first", "bands"), "first")
-    one = rows.filter("component != main").select(
-        "bucket", F.col("first").alias("u"), F.col("size").alias("size_u"), F.col("component").alias("of"),
-        F.expr("slice(bands, 1, band)").alias("earlier"))
-    other = rows.select("bucket", F.col("first").alias("v"), F.col("size").alias("size_v"), "component", "main",
-                        F.expr("slice(bands, 1, band)").alias("other_earlier"))
-    fits = ((F.col("of") != F.col("component")) & ((F.col("component") == F.col("main")) | (F.col("u") < F.col("v")))
-            & (100 * F.least("size_u", "size_v") >= percent * F.greatest("size_u", "size_v"))
-            & ~F.arrays_overlap("earlier", "other_earlier"))
-    return one.join(other, "bucket").filter(fits).select("u", "size_u", "v", "size_v").distinct()
+    order = np.argsort(values, kind="stable")
+    row, values = np.repeat(np.arange(len(sizes)), sizes)[order], values[order]
+    column = np.cumsum(np.append(False, values[1:] != values[:-1]))
+    common = np.bincount(column) > 1
+    keep = common[column]
+    row, column = row[keep], (np.cumsum(common) - 1)[column[keep]]
+    columns = int(common.sum())
+    width = max(1, min(columns, MATRIX_CELLS // len(sizes)))
+    shared = np.zeros((len(left), len(sizes)))
+    for start in range(0, columns, width):
+        a, b = np.searchsorted(column, [start, start + width])
+        cells = np.zeros((len(sizes), width), dtype=np.float32)
+        cells[row[a:b], column[a:b] - start] = 1
+        shared += cells[left] @ cells.T
+    return shared
+
+
+def _block_ties(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Compare the sets of two blocks exactly; tie each linked one to the smallest id it reaches inside the blocks."""
+    for table in whole_groups(batches, 3):
+        bounds = np.append(group_starts(table, 3), len(table)).tolist()
+        ids, outside = table.column("id").to_numpy(), table.column("outside").to_numpy()
+        shingles = table.column("shingles").combine_chunks()
+        for a, b in zip(bounds, bounds[1:]):
+            own = shingles.slice(a, b - a)
+            sizes = own.value_lengths().to_numpy()
+            left = np.flatnonzero(outside[a:b])
+            shared = _shared_counts(own.flatten().to_numpy(), sizes, left)
+            x, y = np.nonzero(100 * shared >= percent * (sizes[left, None] + sizes[None, :] - shared))
+            x = left[x]
+            x, y = x[x != y], y[x != y]
+            if len(x):
+                tie = smallest_reached(ids[a:b], np.append(x, y), np.append(y, x))
+                rows = np.union1d(x, y)
+                yield pa.RecordBatch.from_arrays([pa.array(ids[a:b][rows]), pa.array(tie[rows])], ["u", "v"])
+
+
+def _remaining_links(split: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between the components that still share buckets, as ties ``u, v`` rather than pairs.
+
+    The buckets with the same largest component form one neighbourhood, so a
+    document comes once for all of them. Documents outside that component are
+    compared with each other and with those inside it, in pairs of blocks of
+    bounded size; those inside need no comparison with each other.
+    """
+    near = (split.groupBy("main", "first").agg(F.any_value("size").alias("size"), F.any_value("component").alias("component"))
+            .select("main", F.col("first").alias("id"), "size", (F.col("component") != F.col("main")).alias("outside")))
+
+    def blocks(side: Column) -> Column:
+        rows, shingles = F.count_if(side), F.sum(F.when(side, F.col("size")))
+        return F.ceil(F.greatest(rows / BLOCK_ROWS, shingles / BLOCK_SHINGLES)).cast("int")
+
+    counts = near.groupBy("main").agg(blocks(F.col("outside")).alias("outer"), blocks(~F.col("outside")).alias("inner"))
+    number = F.xxhash64("id", "main")
+    dealt = (near.join(counts, "main")
+             .withColumn("block", F.when(F.col("outside"), F.pmod(number, F.col("outer")))
+                         .otherwise(F.col("outer") + F.pmod(number, F.col("inner"))))
+             .withColumn("last", F.when(F.col("outside"), F.col("outer") + F.col("inner")).otherwise(F.col("outer")) - 1))
+    keys = ["main", "low", "high"]
+    rows = (dealt.join(sets, "id").withColumn("other", F.explode(F.sequence(F.lit(0), "last")))
+            .select("main", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                    "id", "outside", "shingles"))
+    width = int(split.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (rows.repartition(width, *keys).sortWithinPartitions(*keys)
+            .mapInArrow(partial(_block_ties, percent=percent), "u long, v long"))
 
 
 def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5,
@@ -168,7 +228,8 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     groups together with a few links per document. Where a bucket still holds
     several components, the members outside its largest one are compared with
     three members of that one, and those still outside with all members of
-    other components. Every link is confirmed on the full sets.
+    other components, block by block inside tasks. Every link is confirmed on
+    the full sets.
     """
     spark = documents.sparkSession
     ship_package(spark)
@@ -212,8 +273,7 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
         groups = connected_components(links)
         split = _split_buckets(split.select(members.columns), groups)
     if not split.isEmpty():
-        links = links.union(write_and_read(_confirmed(_remaining_pairs(split, classes, percent), sets, percent),
-                                           "confirmed-links"))
+        links = links.union(write_and_read(_remaining_links(split, sets, percent), "confirmed-links"))
         groups = connected_components(links)
 
     first = classes.select("set_key", "first").join(groups, F.col("first") == F.col("node"), "left").select(

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from molsieve.llm.blocks import group_starts, smallest_reached, whole_groups
 from molsieve.llm.components import connected_components
 from molsieve.session import ship_package, write_and_read
 
@@ -41,38 +42,14 @@ def _codes(batches: Iterator[pa.RecordBatch], tables: int, bits: int, seed: int)
                                           pa.array(codes.reshape(-1).astype(np.int32)))], ["id", "codes", "code_list"])
 
 
-def _runs(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
-    """Regroup batches sorted by their first ``keys`` columns so that no group is divided."""
-    held: pa.Table | None = None
-    for batch in batches:
-        table = pa.Table.from_batches([batch])
-        held = table if held is None else pa.concat_tables([held, table])
-        changed = _changes(held, keys)
-        if len(changed) > 1:
-            yield held.slice(0, changed[-1])
-            held = held.slice(changed[-1])
-    if held is not None and len(held):
-        yield held
-
-
-def _changes(table: pa.Table, keys: int) -> np.ndarray:
-    """The first row of each group."""
-    new = np.zeros(len(table), dtype=bool)
-    new[:1] = True
-    for k in range(keys):
-        values = table.column(k).to_numpy()
-        new[1:] |= values[1:] != values[:-1]
-    return np.flatnonzero(new)
-
-
 def _verified(batches: Iterator[pa.RecordBatch], cosine: float) -> Iterator[pa.RecordBatch]:
     """Compare the rows of two blocks of a bucket: per row its number of links and one node that it is tied to.
 
     A pair that shares a bucket in several tables counts in the first of them
     only. A block pair thus yields no more rows than it got.
     """
-    for table in _runs(batches, 4):
-        bounds = np.append(_changes(table, 4), len(table)).tolist()
+    for table in whole_groups(batches, 4):
+        bounds = np.append(group_starts(table, 4), len(table)).tolist()
         side, number, first_block, second_block = (table.column(c).to_numpy() for c in ("block", "table", "low", "high"))
         ids, copies = table.column("id").to_numpy(), table.column("copies").to_numpy()
         codes = table.column("codes").combine_chunks()
@@ -95,19 +72,9 @@ def _verified(batches: Iterator[pa.RecordBatch], cosine: float) -> Iterator[pa.R
             if not len(x):
                 continue
             links = np.bincount(x, weights=copies[a:b][y], minlength=b - a).astype(np.int64)
-            # Ties: each row to its smallest partner, repeated on the components so formed until none is left apart.
-            label = np.arange(b - a)
-            while True:
-                low = label.copy()
-                np.minimum.at(low, x, label[y])
-                low = low[low]
-                if (low == label).all():
-                    break
-                label = low
-            root = np.full(b - a, np.iinfo(np.int64).max)
-            np.minimum.at(root, label, ids[a:b])
+            tie = smallest_reached(ids[a:b], x, y)
             rows = np.flatnonzero(links)
-            out.append((ids[a:b][rows], links[rows], root[label[rows]]))
+            out.append((ids[a:b][rows], links[rows], tie[rows]))
         if out:
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([o[i] for o in out])) for i in range(3)],
                                              ["id", "links", "tie"])

@@ -73,6 +73,22 @@ def test_near_duplicates_match_all_pairs(spark, texts, size):
     assert all(r.kept == (i == r.component_id) for i, r in found.items())
 
 
+def test_near_copies_around_the_limit_are_compared_in_blocks(spark, monkeypatch):
+    """Copies made up for the test, most of them just below the limit to each other, in blocks of a few rows."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_ROWS", 7)
+    rng = random.Random(5)
+    base = [f"word{i}" for i in range(120)]
+    texts = []
+    for changes in [2, 3, 4] * 40:
+        copy = list(base)
+        for at in rng.sample(range(120), changes):
+            copy[at] = f"other{rng.randrange(1000)}"
+        texts.append(" ".join(copy))
+    found = by_id(near_duplicates.near_duplicates(table(spark, texts)))
+    want = plain.near_duplicate_groups(dict(enumerate(texts, 1)), 5)
+    assert {i: (r.n_shingles, r.component_id) for i, r in found.items()} == want
+
+
 def test_repeated_rows_and_missing_ids_of_near_duplicates(spark):
     rows = [(3, "a b c"), (3, "a b c"), (5, "a b c"), (None, "a b c"), (7, None)]
     found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
