@@ -257,6 +257,8 @@ def _finish(atoms: list[dict], bonds: list[dict], light: bool = False,
         for b in bonds:
             if b["ring"]:
                 atoms[b["a"]]["ring"] = atoms[b["b"]]["ring"] = True
+            elif b["order"] == AROMATIC_ORDER:  # an unmarked bond that joins two aromatic rings is a single bond
+                b["order"] = 1
     for a in atoms:
         if a["arom"] and not a["ring"]:
             return "parse: aromatic atom outside a ring", [], []
@@ -783,6 +785,7 @@ def rooted_random(decorations: pd.Series, seed: pd.Series) -> pd.Series:
 
 
 CANDIDATE_TYPE = T.ArrayType(T.StructType([
+    T.StructField("part", T.IntegerType()),      # preorder number at which the bond's connected part starts
     T.StructField("bond", T.IntegerType()),
     T.StructField("inside", T.BooleanType()),    # decoration is the depth-first subtree [lo, hi]
     T.StructField("lo", T.IntegerType()),
@@ -818,17 +821,17 @@ def _preorder(atoms: list[dict]) -> tuple[list[int], list[int], list[int]]:
     return pre, last, parent
 
 
-_PREORDER_CACHE: dict[int, tuple] = {}
+_MOLECULE_CACHE: dict[tuple, tuple] = {}
 
 
-def _preorder_of(atoms: list[dict]) -> tuple:
-    """Preorder numbering, computed once per parsed molecule held in the parse memo."""
-    key = id(atoms)
-    hit = _PREORDER_CACHE.get(key)
+def _once(atoms: list[dict], compute):
+    """``compute(atoms)``, worked out once per parsed molecule held in the parse memo."""
+    key = (id(atoms), compute)
+    hit = _MOLECULE_CACHE.get(key)
     if hit is None or hit[0] is not atoms:
-        if len(_PREORDER_CACHE) >= 10_000:
-            _PREORDER_CACHE.clear()
-        hit = _PREORDER_CACHE[key] = (atoms, _preorder(atoms))
+        if len(_MOLECULE_CACHE) >= 10_000:
+            _MOLECULE_CACHE.clear()
+        hit = _MOLECULE_CACHE[key] = (atoms, compute(atoms))
     return hit[1]
 
 
@@ -859,51 +862,63 @@ def cut_candidates(atoms: list[dict], bonds: list[dict], cut_bonds: list[int]) -
     """Both decorations each cuttable acyclic bond can give, as depth-first intervals.
 
     Cutting bond (u, v), with v the depth-first child, leaves the subtree of
-    v (preorder numbers ``lo..hi``) on one side and everything else on the
-    other; either side may become the decoration. Decorations are written
-    canonically, starting at their ``*``.
+    v (preorder numbers ``lo..hi``) on one side and the rest of the connected
+    part on the other; either side may become the decoration. Decorations are
+    written canonically, starting at their ``*``.
     """
-    pre, last, parent = _preorder_of(atoms)
-    everything = set(range(len(atoms)))
+    pre, last, parent = _once(atoms, _preorder)
+    parts = sorted((pre[i], last[i]) for i in range(len(atoms)) if parent[i] < 0)
+    at = sorted(range(len(atoms)), key=pre.__getitem__)
     out = []
     for k in sorted(set(cut_bonds)):
         b = bonds[k]
         u, v = (b["a"], b["b"]) if parent[b["b"]] == b["a"] else (b["b"], b["a"])
         if parent[v] != u:
             continue
-        sub = {i for i in everything if pre[v] <= pre[i] <= last[v]}
-        for inside, side, root, anchor in ((True, sub, v, u), (False, everything - sub, u, v)):
+        start, end = next(p for p in parts if p[0] <= pre[v] <= p[1])
+        sub = set(at[pre[v]:last[v] + 1])
+        for inside, side, root, anchor in ((True, sub, v, u), (False, set(at[start:end + 1]) - sub, u, v)):
             e, fa, fb = _fragment(atoms, bonds, side, [(root, -1)])
             if e:
                 continue
-            out.append({"bond": k, "inside": inside, "lo": pre[v], "hi": last[v], "root": root, "anchor": anchor,
-                        "decoration": _rooted_canonical(fa, fb)})
+            out.append({"part": start, "bond": k, "inside": inside, "lo": pre[v], "hi": last[v], "root": root,
+                        "anchor": anchor, "decoration": _rooted_canonical(fa, fb)})
     return out
 
 
 def numbered_scaffold(atoms: list[dict], bonds: list[dict], cuts: list[dict]) -> str | None:
-    """Scaffold left by cutting ``cuts``, written canonically with point k as ``[*:k]``.
+    """Scaffold left by cutting ``cuts`` from one connected part, with point k as ``[*:k]``.
 
-    Points are told apart by the decoration text they carry, so the written
-    order depends only on the molecule and the set of cuts.
+    Other parts of the molecule, such as a counter-ion, stay beside the scaffold.
+    Atoms keep the canonical order of the whole molecule, which is worked out
+    once for all its cut sets; a point takes the place of the atom cut off.
     """
-    removed: set[int] = set()
-    pre, last, _ = _preorder_of(atoms)
+    pre, last, parent = _once(atoms, _preorder)
+    ranks = _once(atoms, canonical_ranks)
+    start = cuts[0]["part"]
+    end = next(last[i] for i in range(len(atoms)) if pre[i] == start)
+    low, high = start, end
     for c in cuts:
-        sub = {i for i in range(len(atoms)) if c["lo"] <= pre[i] <= c["hi"]}
-        removed |= sub if c["inside"] else set(range(len(atoms))) - sub
-    keep = set(range(len(atoms))) - removed
-    if not keep or any(c["anchor"] not in keep for c in cuts):
+        if not c["inside"]:
+            low, high = max(low, c["lo"]), min(high, c["hi"])
+    gone = [(c["lo"], c["hi"]) for c in cuts if c["inside"]]
+    index = {}
+    for i, p in enumerate(pre):
+        if not start <= p <= end or low <= p <= high and not any(a <= p <= b for a, b in gone):
+            index[i] = len(index)
+    if any(c["anchor"] not in index for c in cuts):
         return None
-    e, fa, fb = _fragment(atoms, bonds, keep, [(c["anchor"], k) for k, c in enumerate(cuts)])
-    if e:
-        return None
-    extra = [None] * len(fa)
-    stars = [i for i, a in enumerate(fa) if a["el"] == "*"]
-    for i in stars:
-        extra[i] = cuts[fa[i]["label"]]["decoration"]
-    # Each (molecule, cut set) is written once, so no memo lookup is spent here.
-    return write(fa, fb, canonical_ranks(fa, extra))
+    kept, key = [atoms[i] for i in index], [ranks[i] for i in index]
+    joined = [{"a": index[b["a"]], "b": index[b["b"]], "order": b["order"]}
+              for b in bonds if b["a"] in index and b["b"] in index]
+    for k, c in enumerate(cuts):
+        anchor = index[c["anchor"]]
+        if bonds[c["bond"]]["order"] != 1:  # the point's single bond changes what the atom would get unbracketed
+            kept[anchor] = dict(kept[anchor], implicit_h=-1)
+        joined.append({"a": anchor, "b": len(kept), "order": 1})
+        kept.append({"el": "*", "arom": False, "charge": 0, "hexp": 0, "iso": 0, "chiral": "", "label": k, "bracket": True})
+        key.append(ranks[c["root"]])
+    return write(kept, joined, key)
 
 
 _PARSE_CACHE: dict[str, tuple] = {}

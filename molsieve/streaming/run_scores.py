@@ -61,8 +61,9 @@ def stream_mean_score_per_run(spark: SparkSession, root: str, work_dir: str | No
     """
     base = work_dir or os.path.join(checkpoint_dir(spark), f"run-scores-{uuid.uuid4().hex}")
     summary_path = os.path.join(base, "summary")
-    query = start_summary_stream(spark, root, summary_path, os.path.join(base, "checkpoint"),
-                                 file_glob=os.path.basename(table_path(root, "run_memories")))
+    # Written as a pattern, the path may be a single file as well as a folder of part files.
+    source = table_path(root, "run_memorie[s]")
+    query = start_summary_stream(spark, source, summary_path, os.path.join(base, "checkpoint"))
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
