@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from molsieve.operators import molecules as M
 from molsieve.plans import augment, shards
+from molsieve.operators.smiles_codec import canonical, parse
+from molsieve.streaming.run_scores import stream_mean_score_per_run
 
 
 @pytest.fixture(scope="module")
@@ -42,3 +44,17 @@ def test_permutation_list_and_line_order(spark, sf0001, tmp_path):
     written = spark.read.text(str(tmp_path / "out" / "permutations")).where(
         (F.col("directory") == one.directory) & (F.col("shard").cast("string") == one.shard))
     assert [r.value for r in written.collect()] == want
+
+
+def test_an_unmarked_bond_between_aromatic_rings_is_single():
+    keys = {canonical(*parse(s)[1:]) for s in ("c1ccccc1c1ccccc1", "c1ccccc1-c1ccccc1")}
+    assert len(keys) == 1
+
+
+def test_a_stream_reads_a_folder_of_part_files(spark, sf0001, tmp_path):
+    memories = spark.read.parquet(f"{sf0001}/run_memories.parquet")
+    memories.repartition(3).write.parquet(f"{tmp_path}/run_memories.parquet")
+    work = str(tmp_path / "work")
+    for _ in range(2):  # the second run resumes from the first one's progress and counts no row twice
+        rows = stream_mean_score_per_run(spark, str(tmp_path), work).collect()
+        assert sum(r.n_rows for r in rows) == memories.count()
