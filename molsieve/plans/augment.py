@@ -6,7 +6,7 @@ different partitioning gives the same copy.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from molsieve.operators import chemistry as Ch
@@ -69,17 +69,19 @@ def sink_epoch_shards(spark: SparkSession, root: str, output_path: str | None =
 
 
 def data_randomization(spark: SparkSession, root: str, output_path: str | None = None,
-                       number_of_files: int = 2, seed: int = 0, validate_randomization: bool = True) -> DataFrame:
+                       number_of_files: int = 2, seed: int = 0, validate_randomization: bool = True,
+                       check: Observation | None = None) -> DataFrame:
     """Whole augmentation job: N complete randomised copies of the sliced set.
 
     With ``validate_randomization`` every copy is checked by reassembly and
-    the number of rows that no longer rebuild is gathered with an observed
-    metric while the shards are written; no row is dropped. Returns the copies.
+    the number of rows that no longer rebuild is counted while the shards are
+    written; no row is dropped. Pass an ``Observation`` as ``check`` to read
+    ``not_rebuilt`` and ``rows`` from it afterwards. Returns the copies.
     """
     copies = expand_epochs_of(_slices(spark, root), number_of_files, seed)
     if validate_randomization:
         copies = flag_rebuilds(copies).select("epoch", *S.COLUMNS, "rebuilds")
-        copies = copies.observe("randomisation_check",
+        copies = copies.observe(check or Observation(),
                                 F.count(F.when(~F.col("rebuilds"), 1)).alias("not_rebuilt"),
                                 F.count(F.lit(1)).alias("rows"))
     if output_path:
