@@ -40,10 +40,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Replace e-mail addresses, IP addresses, card and phone numbers in the texts by the name of their kind."""
-    found = write_and_read(find_personal_data(docs).filter(F.size("all_spans") > 0).select("doc_id", "all_spans"), "spans")
+    """Replace e-mail addresses, IP addresses, card and phone numbers in the texts by the name of their kind.
+
+    Document ids can be missing or repeated, so every row gets a key of its own, written before the search.
+    """
+    rows = write_and_read(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
+    found = find_personal_data(rows, id_col="row_key").filter(F.size("all_spans") > 0).select("row_key", "all_spans")
+    found = write_and_read(found, "spans")
     text = F.when(F.col("all_spans").isNull(), F.col("text")).otherwise(redact(F.col("text"), F.col("all_spans")))
-    return (docs.join(found, "doc_id", "left").withColumn("text", text)
+    return (rows.join(found, "row_key", "left").withColumn("text", text)
             .withColumn("n_chars", F.length("text").cast("long")).select(docs.columns))
 
 
