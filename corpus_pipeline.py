@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from molsieve.llm.byte_bpe import encode_texts
 from molsieve.llm.jobs import RANK_FILE
 from molsieve.llm.language_network import UNDETERMINED, predict_languages, train_network
-from molsieve.llm.mixing import draw, mixing_rates, with_cells
+from molsieve.llm.mixing import SAMPLE_SHARE, draw, mixing_rates, with_cells
 from molsieve.llm.near_duplicates import near_duplicates
 from molsieve.llm.personal_data import find_personal_data, redact
 from molsieve.session import read_table, shared_path, write_and_read
@@ -54,7 +54,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Draw documents so that sources, languages and topics have their target shares of all words."""
-    rates = mixing_rates(with_cells(docs))
+    rates = mixing_rates(with_cells(docs), sample_share=SAMPLE_SHARE)
     return draw(with_cells(docs), rates).filter("sampled").select(docs.columns)
 
 

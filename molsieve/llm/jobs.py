@@ -11,7 +11,7 @@ from molsieve.llm.byte_bpe import token_digests
 from molsieve.llm.host_rules import host_rules
 from molsieve.llm.language_network import held_out, predict_languages, train_network
 from molsieve.llm.licenses import scan_licenses
-from molsieve.llm.mixing import mix_documents
+from molsieve.llm.mixing import SAMPLE_SHARE, mix_documents
 from molsieve.llm.near_duplicates import near_duplicates
 from molsieve.llm.personal_data import KINDS, find_personal_data, spans_text
 from molsieve.llm.token_files import read_token_files, write_token_files
@@ -91,4 +91,4 @@ def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Sampling probability of every document for tempered source, language and topic shares, and whether it is drawn."""
-    return mix_documents(read_table(spark, root, "documents"))
+    return mix_documents(read_table(spark, root, "documents"), sample_share=SAMPLE_SHARE)

@@ -14,6 +14,8 @@ DIMENSIONS = ("source", "lang", "topic")
 TEMPERATURES = {"source": 0.5, "lang": 0.7, "topic": 1.0}
 TOLERANCE = 0.001
 MOST_SWEEPS = 30
+# Expected share of all tokens in the samples that the jobs draw.
+SAMPLE_SHARE = 0.65
 
 
 def layout_topic(text: Column) -> Column:
@@ -37,15 +39,32 @@ def with_cells(documents: DataFrame, text_col: str = "text", source_col: str = "
         "n_tokens": F.regexp_count(text, F.lit(NO_SPACES + "+")).cast("long")})
 
 
-def mixing_rates(counted: DataFrame, temperatures: dict[str, float] | None = None) -> DataFrame:
+def _scale(cells: DataFrame, tokens: float) -> float:
+    """The factor by which ``weight`` gives a sample of ``tokens`` expected tokens when no cell gives more than it has."""
+    scale, full = 0.0, None
+    while True:
+        whole = F.col("weight") * scale >= F.col("tokens")
+        kept, rest = cells.agg(F.coalesce(F.sum(F.when(whole, F.col("tokens"))), F.lit(0)),
+                               F.sum(F.when(~whole, F.col("weight")))).first()
+        if kept == full or not rest:
+            return scale
+        scale, full = max(scale, (tokens - kept) / rest), kept
+
+
+def mixing_rates(counted: DataFrame, temperatures: dict[str, float] | None = None,
+                 sample_share: float | None = None) -> DataFrame:
     """Sampling probability of every cell: ``source, lang, topic, tokens, weight, probability``.
 
     ``counted`` has the columns of :func:`with_cells`. The token weights of the
     cells are raked: scaled to the target shares of one dimension after the
-    other until all fit within 0.1 %. A cell's probability is its weight per
-    token over the largest one, so the expected tokens of a sample have the
-    target shares and no cell needs more than its documents. Cells without
-    tokens have probability 0.
+    other until all fit within 0.1 %. One factor for all cells turns weights per
+    token into probabilities, so that a sample is expected to hold
+    ``sample_share`` of all tokens. A cell that would need more than its
+    documents is kept whole, and the others make up for it in proportion to
+    their weights; a rare cell thus never shrinks the sample of the others.
+    Without ``sample_share`` the target shares are exact and the sample is as
+    large as they allow, which a single rare cell can make very small. Cells
+    without tokens have probability 0.
     """
     powers = TEMPERATURES | (temperatures or {})
     cells = (counted.groupBy("cell").agg(F.sum("n_tokens").alias("tokens")).filter("tokens > 0")
@@ -71,8 +90,11 @@ def mixing_rates(counted: DataFrame, temperatures: dict[str, float] | None = Non
         cells = swept.select(*DIMENSIONS, "tokens", "weight")
         if worst < TOLERANCE:
             break
-    largest = cells.agg(F.max(F.col("weight") / F.col("tokens"))).first()[0]
-    return cells.withColumn("probability", F.col("weight") / F.col("tokens") / largest)
+    if sample_share is None:
+        scale = cells.agg(F.min(F.col("tokens") / F.col("weight"))).first()[0]
+    else:
+        scale = _scale(cells, sample_share * total)
+    return cells.withColumn("probability", F.least(F.lit(1.0), F.col("weight") * scale / F.col("tokens")))
 
 
 def draw(counted: DataFrame, rates: DataFrame, id_col: str = "doc_id", seed: int = 7) -> DataFrame:
@@ -90,7 +112,8 @@ def draw(counted: DataFrame, rates: DataFrame, id_col: str = "doc_id", seed: int
 
 
 def mix_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-                  lang_col: str = "lang", temperatures: dict[str, float] | None = None, seed: int = 7) -> DataFrame:
+                  lang_col: str = "lang", temperatures: dict[str, float] | None = None, seed: int = 7,
+                  sample_share: float | None = None) -> DataFrame:
     """One row per document: id, source, lang, topic, ``n_tokens``, its sampling ``probability`` and ``sampled``.
 
     Nulls in source or language count as the value ``unknown``; a document
@@ -99,5 +122,5 @@ def mix_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     own = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(source_col).alias("source"),
                            F.col(lang_col).alias("lang"))
     counted = write_and_read(with_cells(own).select("id", "cell", "n_tokens"), "token-counts")
-    return draw(counted, mixing_rates(counted, temperatures), "id", seed).select(
+    return draw(counted, mixing_rates(counted, temperatures, sample_share), "id", seed).select(
         F.col("id").alias(id_col), "cell.*", "n_tokens", "probability", "sampled")

@@ -1,6 +1,7 @@
 """Stages of the corpus pipeline on small tables."""
 
 import corpus_pipeline
+from molsieve.llm.mixing import SAMPLE_SHARE
 
 
 def test_personal_data_of_missing_and_repeated_ids_is_redacted_once_per_row(spark):
@@ -12,3 +13,10 @@ def test_personal_data_of_missing_and_repeated_ids_is_redacted_once_per_row(spar
     assert sorted((r.doc_id or 0, r.text or "", r.n_chars or 0) for r in found) == [
         (0, "call <phone> now", 16), (0, "write to <email> today", 22), (5, "mail <email>", 12), (5, "mail <email>", 12),
         (5, "nothing here", 12), (6, "", 0)]
+
+
+def test_a_source_of_one_document_does_not_shrink_the_mix(spark):
+    rows = [(i, "word " * 20, "en", f"host{i % 3}") for i in range(3000)] + [(9000, "word " * 20, "en", "rare")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    found = {r.doc_id for r in corpus_pipeline.mix_sources(spark, docs, "").select("doc_id").collect()}
+    assert 9000 in found and abs(len(found) / len(rows) - SAMPLE_SHARE) < 0.05

@@ -231,6 +231,18 @@ def test_mixing_weights_reach_the_target_shares(spark):
     assert not found[9001].sampled and found[9002].probability == 0
 
 
+def test_a_source_of_one_document_is_kept_whole_and_leaves_the_sample_of_the_others(spark):
+    rows = [(i, "word " * 20, "x", "p" if i % 3 else "q") for i in range(3000)]
+    schema = "doc_id long, text string, lang string, source string"
+    for more in ([], [(9000, "word " * 20, "x", "rare")]):
+        found = by_id(mixing.mix_documents(spark.createDataFrame(rows + more, schema), sample_share=0.6))
+        assert abs(sum(r.n_tokens * r.probability for r in found.values()) / sum(r.n_tokens for r in found.values()) - 0.6) < 1e-6
+        assert abs(sum(r.sampled for r in found.values()) / len(found) - 0.6) < 0.05
+    assert found[9000].probability == 1 and found[9000].sampled
+    everything = by_id(mixing.mix_documents(spark.createDataFrame(rows + more, schema), sample_share=1.0))
+    assert all(r.sampled for r in everything.values())
+
+
 def test_empty_tables(spark):
     documents, path = table(spark, []), os.environ["TOKENIZER_DIR"]
     files = shared_path(spark, "test-empty")
