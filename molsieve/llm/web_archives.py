@@ -19,6 +19,7 @@ GAP = "\r\n\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
 SMALLEST_REVISIT = 100
 ARCHIVE_DATE = "2026-01-01T00:00:00Z"
+_BLANK_LINE = re.compile(rb"\r\n\r\n")
 _LENGTH = re.compile(rb"\r\nContent-Length:[ \t]*([0-9]+)[ \t]*\r\n", re.IGNORECASE)
 
 
@@ -85,11 +86,10 @@ def _placed(batches: Iterator[pa.RecordBatch], with_text: bool) -> Iterator[pa.R
         else:
             reach = []
             for text in texts:
-                buffer = text.as_buffer()
-                head = memoryview(buffer)[:1 << 16].tobytes()
-                end = head.find(b"\r\n\r\n")
-                length = _LENGTH.search(head, 0, end + 2) if end >= 0 else None
-                reach.append(end + 8 + int(length[1]) if length else None)
+                record = memoryview(text.as_buffer())
+                blank = _BLANK_LINE.search(record)
+                length = _LENGTH.search(record, 0, blank.start() + 2) if blank else None
+                reach.append(blank.end() + 4 + int(length[1]) if length else None)
             last, name = pa.array(reach, pa.int64()), "reach"
         yield pa.RecordBatch.from_arrays(
             [batch.column(1), batch.column(2), pa.array(offsets), pa.array(sizes, pa.int64()), last],

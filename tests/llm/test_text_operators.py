@@ -161,6 +161,14 @@ def test_archives_round_trip_with_magic_strings_in_payloads(spark):
     assert all(r.payload == (pages[i] or "") for i, r in found.items() if r.record_type == "response")
 
 
+def test_pages_behind_a_very_long_url_are_read(spark):
+    path = shared_path(spark, "test-long-url")
+    rows = [(i, "http://host/" + "a" * (200_000 if i == 2 else i), f"<p>page {i}</p>") for i in range(1, 6)]
+    web_archives.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1), path)
+    found = by_id(web_archives.read_archives(spark, path), "record_id")
+    assert {i: (r.url, r.payload) for i, r in found.items()} == {i: (url, html) for i, url, html in rows}
+
+
 def test_licence_texts_match_in_other_spellings(spark):
     text = "Copyright (c) 2020 Somebody\nLICENSED under the   Apache Licence - version 2.0!"
     rows = [(1, text), (2, "Some words.\nLicensed under CC BY 4.0\nmore"), (3, None), (4, ""), (5, text + " Not quite.")]
