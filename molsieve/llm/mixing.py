@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,7 +59,9 @@ def mixing_rates(counted: DataFrame, temperatures: dict[str, float] | None = Non
 
     ``counted`` has the columns of :func:`with_cells`. The token weights of the
     cells are raked: scaled to the target shares of one dimension after the
-    other until all fit within 0.1 %. One factor for all cells turns weights per
+    other until all fit within 0.1 %. Targets can contradict each other, as when
+    every source has a language of its own. Then the later one of ``DIMENSIONS``
+    wins, and a warning gives the largest deviation left in each. One factor for all cells turns weights per
     token into probabilities, so that a sample is expected to hold
     ``sample_share`` of all tokens. A cell that would need more than its
     documents is kept whole, and the others make up for it in proportion to
@@ -90,6 +94,13 @@ def mixing_rates(counted: DataFrame, temperatures: dict[str, float] | None = Non
         cells = swept.select(*DIMENSIONS, "tokens", "weight")
         if worst < TOLERANCE:
             break
+    else:
+        missed = []
+        for dimension in DIMENSIONS:
+            off = (cells.groupBy(dimension).agg(F.sum("weight").alias("now")).join(targets[dimension], dimension)
+                   .agg(F.max(F.abs(F.col("now") / F.col("target") - 1))).first()[0])
+            missed.append(f"{dimension} {off:.1%}")
+        warnings.warn(f"target shares not reached in {MOST_SWEEPS} sweeps; largest deviations: {', '.join(missed)}", stacklevel=2)
     if sample_share is None:
         scale = cells.agg(F.min(F.col("tokens") / F.col("weight"))).first()[0]
     else:

@@ -251,6 +251,14 @@ def test_a_source_of_one_document_is_kept_whole_and_leaves_the_sample_of_the_oth
     assert all(r.sampled for r in everything.values())
 
 
+def test_contradicting_target_shares_are_reported_and_the_language_wins(spark):
+    rows = [(i, "word " * 20, *(("x", "p") if i % 10 else ("y", "q"))) for i in range(1000)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    with pytest.warns(UserWarning, match=r"source 29\.\d%, lang 0\.0%, topic 0\.0%"):
+        rates = {r.source: r.weight for r in mixing.mixing_rates(mixing.with_cells(documents)).collect()}
+    assert abs(rates["q"] / sum(rates.values()) - 0.1**0.7 / (0.1**0.7 + 0.9**0.7)) < 1e-6
+
+
 def test_empty_tables(spark):
     documents, path = table(spark, []), os.environ["TOKENIZER_DIR"]
     files = shared_path(spark, "test-empty")
