@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from molsieve.llm.license_texts import KNOWN_LICENSES
+from molsieve.llm.license_texts import known_licenses
+from molsieve.session import write_and_read
 
 # Spellings that licence texts use for the same thing; the right-hand one stays.
 EQUIVALENT_SPELLINGS = [("licence", "license"), ("licenced", "licensed"), ("sub license", "sublicense"),
@@ -28,7 +29,7 @@ def canonical_text(text: Column) -> Column:
 def known_digests(spark: SparkSession, known: DataFrame | None = None) -> DataFrame:
     """``digest, license`` for known licence texts; ``known`` has ``license, text`` and defaults to the built-in list."""
     if known is None:
-        known = spark.createDataFrame(KNOWN_LICENSES, "license string, text string")
+        known = spark.createDataFrame(known_licenses(), "license string, text string")
     return known.select(F.sha2(canonical_text(F.col("text")), 256).alias("digest"), "license").dropDuplicates(["digest"])
 
 
@@ -41,7 +42,7 @@ def scan_licenses(documents: DataFrame, known: DataFrame | None = None, id_col:
     null), and ``line_licenses`` (sorted names of the known texts that its
     lines equal). Null and empty texts match nothing. Ids are distinct.
     """
-    known = known_digests(documents.sparkSession, known)
+    known = write_and_read(known_digests(documents.sparkSession, known), "known-licenses")
     texts = documents.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     whole = texts.select("id", F.sha2(canonical_text(F.col("text")), 256).alias("digest"))
     lines = (texts.select("id", F.explode(F.split("text", "\n")).alias("line"))

@@ -177,6 +177,21 @@ def test_licence_texts_match_in_other_spellings(spark):
     assert not any(found[i].license or found[i].line_licenses for i in (3, 4, 5))
 
 
+def test_full_licence_texts_and_all_versions_of_notices_are_known(spark):
+    folder = os.path.join(os.path.dirname(licenses.__file__), "license_files")
+    names = sorted(name.removesuffix(".txt") for name in os.listdir(folder))
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "MPL-2.0", "CC-BY-SA-4.0"} <= set(names)
+    rows = []
+    for name in names:
+        with open(os.path.join(folder, f"{name}.txt"), encoding="utf-8") as file:
+            rows.append((len(rows), file.read()))
+    notices = {"This work is licensed under the GNU General Public License, version 2.": "GPL-2.0",
+               "Licensed under CC BY-NC-SA 3.0": "CC-BY-NC-SA-3.0", "Released under the GNU AGPL v3 or later": "AGPL-3.0-or-later"}
+    rows += [(100 + i, text) for i, text in enumerate(notices)]
+    found = by_id(licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert [found[i].license for i, _ in rows] == [name.split("_")[0] for name in names] + list(notices.values())
+
+
 def test_network_gradients_and_held_out_accuracy(spark):
     rng = random.Random(5)
     syllables = {"aa": ["ka", "lo", "mi"], "bb": ["sch", "ung", "ter"], "cc": ["ção", "ñe", "que"]}  # invented languages
