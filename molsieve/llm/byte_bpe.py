@@ -16,9 +16,11 @@ from molsieve.llm.pretokens import slices_of
 from molsieve.llm.word_hashes import row_blocks, text_bytes
 from molsieve.session import ship_package
 
-BLOCK_BYTES = 4 << 20
-# A worker forgets its cached slices when it holds this many (about 100 MB).
-CACHED_SLICES = 400_000
+BLOCK_BYTES = 1 << 20
+# Memory for remembered slices: twice this many bytes at most, and nothing once a task ends.
+CACHE_BYTES = 24 << 20
+# What Python needs for one remembered slice beside its own bytes and those of its ids.
+ENTRY_BYTES = 170
 _NO_PAIR = np.iinfo(np.int64).max
 _FREE = np.iinfo(np.uint64).max
 
@@ -30,15 +32,38 @@ def _as_bytes(values: pa.LargeBinaryArray) -> list[bytes]:
 
 
 class SliceEncoder:
-    """Encodes blocks of texts by encoding each distinct slice once and remembering it.
+    """Encodes blocks of texts by encoding each distinct slice once and remembering it for a while.
 
-    ``encode_new`` takes slices that are not cached and returns the ids of each
-    as packed unsigned 32-bit integers.
+    ``encode_new`` takes slices that are not remembered and returns the ids of
+    each as packed unsigned 32-bit integers. Slices live in two generations of
+    at most ``CACHE_BYTES`` each: when the recent one is full it replaces the
+    older one, and a slice found there becomes recent again. So frequent slices
+    stay, and memory does not depend on the input.
     """
 
     def __init__(self, encode_new: Callable[[list[bytes]], list[bytes]]):
         self._encode_new = encode_new
-        self._cache: dict[bytes, bytes] = {}
+        self.forget()
+
+    def forget(self) -> None:
+        """Drop all remembered slices; workers are reused, so every task ends with this."""
+        self._recent: dict[bytes, bytes] = {}
+        self._older: dict[bytes, bytes] = {}
+        self._recent_bytes = 0
+
+    def remembered_bytes(self) -> int:
+        """Memory that remembered slices take, as estimated from their lengths."""
+        return sum(len(s) + len(ids) + ENTRY_BYTES for part in (self._recent, self._older) for s, ids in part.items())
+
+    def _remember(self, slices: list[bytes], ids: list[bytes]) -> None:
+        for one, its_ids in zip(slices, ids):
+            size = len(one) + len(its_ids) + ENTRY_BYTES
+            if size > CACHE_BYTES:
+                continue
+            if self._recent_bytes + size > CACHE_BYTES:
+                self._older, self._recent, self._recent_bytes = self._recent, {}, 0
+            self._recent[one] = its_ids
+            self._recent_bytes += size
 
     def distinct(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """For UTF-8 texts: the number of slices before each text, each slice's number among the distinct ones, the
@@ -46,16 +71,17 @@ class SliceEncoder:
         slices, before = slices_of(data, offsets)
         coded = slices.dictionary_encode()
         keys = _as_bytes(coded.dictionary)
-        found = list(map(self._cache.get, keys))
-        new = [i for i, ids in enumerate(found) if ids is None]
+        found = list(map(self._recent.get, keys))
+        missing = [i for i, ids in enumerate(found) if ids is None]
+        new = []
+        for i in missing:
+            found[i] = self._older.get(keys[i])
+            if found[i] is None:
+                new.append(i)
         if new:
-            if len(self._cache) + len(new) > CACHED_SLICES:
-                self._cache.clear()
-            fresh = [keys[i] for i in new]
-            ids = self._encode_new(fresh)
-            self._cache.update(zip(fresh, ids))
-            for i, x in zip(new, ids):
-                found[i] = x
+            for i, ids in zip(new, self._encode_new([keys[i] for i in new])):
+                found[i] = ids
+        self._remember([keys[i] for i in missing], [found[i] for i in missing])
         sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
         return (before, coded.indices.to_numpy(), np.frombuffer(b"".join(found), dtype=np.uint32),
                 np.concatenate([[0], np.cumsum(sizes)]))
@@ -248,6 +274,7 @@ def _encoded(documents: DataFrame, rank_file: str, id_col: str, text_col: str, r
                 columns = rows(ids, bounds, *vocabulary.decode(ids))
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(i, j - i), *columns],
                                                  ["id", *(c.strip().split(" ")[0] for c in schema.split(","))])
+        vocabulary.encoder.forget()
 
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     return texts.mapInArrow(run, f"id long, {schema}").withColumnRenamed("id", id_col)

@@ -17,6 +17,7 @@ from molsieve.llm.byte_bpe import BLOCK_BYTES, SliceEncoder
 from molsieve.llm.word_hashes import row_blocks, text_bytes
 from molsieve.session import ship_package, shared_path
 
+# Codes have at most this many bits, or as many as the number of used ids needs.
 LONGEST_CODE = 18
 # Ids between two checkpoints of a block; all stretches between checkpoints are decoded side by side.
 STRIDE = 256
@@ -26,15 +27,15 @@ END_ID = 0
 def code_lengths(counts: np.ndarray, longest: int = LONGEST_CODE) -> np.ndarray:
     """Code length of each id by package-merge: the shortest total length with no code above ``longest`` bits.
 
-    Ids with count 0 get no code (length 0). A single id gets one bit.
+    Ids with count 0 get no code (length 0). A single id gets one bit. More
+    used ids than ``longest`` bits can tell apart raise the limit.
     """
     used = np.flatnonzero(counts)
     lengths = np.zeros(len(counts), dtype=np.uint8)
     if len(used) <= 1:
         lengths[used] = 1
         return lengths
-    if len(used) > 1 << longest:
-        raise ValueError(f"{len(used)} ids do not fit codes of {longest} bits")
+    longest = max(longest, (len(used) - 1).bit_length())
     order = used[np.argsort(counts[used], kind="stable")]
     leaves = counts[order].astype(np.float64)
     # Level by level, pair the cheapest items into packages and merge these with the leaves. Going back, the cheapest
@@ -149,6 +150,7 @@ def _encoded(batches: Iterator[pa.RecordBatch], definition) -> Iterator[pa.Recor
                 pa.array([np.insert(ids, bounds[1:], END_ID).astype("<u4").tobytes()], pa.binary())],
                 ["part", "block", "doc_ids", "n_ids", "ids"])
             block += 1
+    encoder.forget()
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

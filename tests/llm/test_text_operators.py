@@ -141,11 +141,24 @@ def test_token_files_give_back_every_id_in_order(spark, texts):
     assert digests[1].ids_crc32 == zlib.crc32(np.array(found[1].ids, dtype="<u4").tobytes())
 
 
+def test_encoders_remember_slices_within_a_stated_number_of_bytes(monkeypatch):
+    monkeypatch.setattr(byte_bpe, "CACHE_BYTES", 40_000)
+    encoder, calls = byte_bpe.SliceEncoder(lambda new: calls.append(len(new)) or [np.array([len(s)], "<u4").tobytes() for s in new]), []
+    for turn in range(50):
+        text = " ".join(["often"] * 9 + [f"w{turn}x{i}" for i in range(100)] + ["y" * 50_000 * (turn == 7)])
+        words = text.encode()
+        ids, _ = encoder.encode(np.frombuffer(words, np.uint8), np.array([0, len(words)]))
+        assert int(ids.sum()) == len(words) and encoder.remembered_bytes() <= 2 * 40_000
+    encoder.forget()
+    assert encoder.remembered_bytes() == 0
+
+
 def test_code_lengths_are_limited_and_complete():
     counts = np.array([0, *(2**k for k in range(30))])
     lengths = token_files.code_lengths(counts, 8)
     assert lengths[0] == 0 and lengths.max() == 8 and sum(2.0 ** -int(n) for n in lengths[1:]) == 1
     assert list(token_files.code_lengths(np.array([1, 1, 2, 4]), 8)) == [3, 3, 2, 1]
+    assert set(token_files.code_lengths(np.ones(300, np.int64), 8)) == {8, 9}
 
 
 def test_archives_round_trip_with_magic_strings_in_payloads(spark):
