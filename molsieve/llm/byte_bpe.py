@@ -16,9 +16,9 @@ from molsieve.llm.pretokens import slices_of
 from molsieve.llm.word_hashes import row_blocks, text_bytes
 from molsieve.session import ship_package
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 2 << 20
 # Memory for remembered slices: twice this many bytes at most, and nothing once a task ends.
-CACHE_BYTES = 24 << 20
+CACHE_BYTES = 48 << 20
 # What Python needs for one remembered slice beside its own bytes and those of its ids.
 ENTRY_BYTES = 170
 _NO_PAIR = np.iinfo(np.int64).max
@@ -38,11 +38,12 @@ class SliceEncoder:
     each as packed unsigned 32-bit integers. Slices live in two generations of
     at most ``CACHE_BYTES`` each: when the recent one is full it replaces the
     older one, and a slice found there becomes recent again. So frequent slices
-    stay, and memory does not depend on the input.
+    stay, and memory does not depend on the input. ``cut`` says where slices
+    start; nothing may be merged across these places.
     """
 
-    def __init__(self, encode_new: Callable[[list[bytes]], list[bytes]]):
-        self._encode_new = encode_new
+    def __init__(self, encode_new: Callable[[list[bytes]], list[bytes]], cut: Callable = slices_of):
+        self._encode_new, self._cut = encode_new, cut
         self.forget()
 
     def forget(self) -> None:
@@ -56,32 +57,30 @@ class SliceEncoder:
         return sum(len(s) + len(ids) + ENTRY_BYTES for part in (self._recent, self._older) for s, ids in part.items())
 
     def _remember(self, slices: list[bytes], ids: list[bytes]) -> None:
-        for one, its_ids in zip(slices, ids):
-            size = len(one) + len(its_ids) + ENTRY_BYTES
-            if size > CACHE_BYTES:
-                continue
-            if self._recent_bytes + size > CACHE_BYTES:
-                self._older, self._recent, self._recent_bytes = self._recent, {}, 0
-            self._recent[one] = its_ids
+        size = sum(map(len, slices)) + sum(map(len, ids)) + ENTRY_BYTES * len(slices)
+        if self._recent_bytes + size > CACHE_BYTES:
+            self._older, self._recent, self._recent_bytes = self._recent, {}, 0
+        if size <= CACHE_BYTES:
+            self._recent.update(zip(slices, ids))
             self._recent_bytes += size
 
     def distinct(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """For UTF-8 texts: the number of slices before each text, each slice's number among the distinct ones, the
         joined ids of the distinct slices and the number of ids before each of them."""
-        slices, before = slices_of(data, offsets)
+        slices, before = self._cut(data, offsets)
         coded = slices.dictionary_encode()
         keys = _as_bytes(coded.dictionary)
         found = list(map(self._recent.get, keys))
         missing = [i for i, ids in enumerate(found) if ids is None]
-        new = []
-        for i in missing:
-            found[i] = self._older.get(keys[i])
-            if found[i] is None:
-                new.append(i)
-        if new:
-            for i, ids in zip(new, self._encode_new([keys[i] for i in new])):
-                found[i] = ids
-        self._remember([keys[i] for i in missing], [found[i] for i in missing])
+        if missing:
+            sought = [keys[i] for i in missing]
+            ids = list(map(self._older.get, sought))
+            new = [k for k, one in enumerate(ids) if one is None]
+            for k, one in zip(new, self._encode_new([sought[k] for k in new]) if new else ()):
+                ids[k] = one
+            self._remember(sought, ids)
+            for i, one in zip(missing, ids):
+                found[i] = one
         sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
         return (before, coded.indices.to_numpy(), np.frombuffer(b"".join(found), dtype=np.uint32),
                 np.concatenate([[0], np.cumsum(sizes)]))

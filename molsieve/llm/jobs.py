@@ -13,6 +13,7 @@ from molsieve.llm.language_network import held_out, predict_languages, train_net
 from molsieve.llm.licenses import scan_licenses
 from molsieve.llm.mixing import SAMPLE_SHARE, mix_documents
 from molsieve.llm.near_duplicates import near_duplicates
+from molsieve.llm.packing import pack_documents
 from molsieve.llm.personal_data import KINDS, find_personal_data, spans_text
 from molsieve.llm.token_files import read_token_files, write_token_files
 from molsieve.llm.vector_duplicates import vector_duplicates
@@ -21,6 +22,7 @@ from molsieve.session import read_table, shared_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+WORD_FILE = "word_bpe_49k.json"
 
 
 def _vocabulary_file(name: str, folder: str | None) -> str:
@@ -92,3 +94,9 @@ def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Sampling probability of every document for tempered source, language and topic shares, and whether it is drawn."""
     return mix_documents(read_table(spark, root, "documents"), sample_share=SAMPLE_SHARE)
+
+
+def packed_documents(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack the token ids of all documents into sequences of 2048, and give each piece's place and checksum."""
+    pieces = pack_documents(read_table(spark, root, "documents"), _vocabulary_file(WORD_FILE, tokenizer_dir))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

@@ -33,12 +33,13 @@ def layout_topic(text: Column) -> Column:
 
 def with_cells(documents: DataFrame, text_col: str = "text", source_col: str = "source", lang_col: str = "lang",
                topic: Column | None = None) -> DataFrame:
-    """Append ``cell`` (source, language and topic, with ``unknown`` for nulls) and ``n_tokens`` (words of the text)."""
+    """Append ``cell`` (source, language and topic, with ``unknown`` for nulls), ``n_tokens`` (words of the text) and
+    ``text_hash``."""
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     values = (F.col(source_col), F.col(lang_col), layout_topic(text) if topic is None else topic)
     return documents.withColumns({
         "cell": F.struct(*[F.coalesce(v.cast("string"), F.lit("unknown")).alias(d) for v, d in zip(values, DIMENSIONS)]),
-        "n_tokens": F.regexp_count(text, F.lit(NO_SPACES + "+")).cast("long")})
+        "n_tokens": F.regexp_count(text, F.lit(NO_SPACES + "+")).cast("long"), "text_hash": F.xxhash64(text)})
 
 
 def _scale(cells: DataFrame, tokens: float) -> float:
@@ -112,9 +113,10 @@ def draw(counted: DataFrame, rates: DataFrame, id_col: str = "doc_id", seed: int
     """Append ``probability`` and ``sampled`` to the documents of :func:`with_cells`.
 
     The draw depends on the id and the seed alone, so it is the same in every
-    run and for repeated rows.
+    run and for repeated rows. A document without an id is drawn by its text.
     """
-    place = F.pmod(F.xxhash64(F.col(id_col), F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
+    key = F.when(F.col(id_col).isNotNull(), F.xxhash64(F.col(id_col), F.lit(seed))).otherwise(F.xxhash64("text_hash", F.lit(seed)))
+    place = F.pmod(key, F.lit(1 << 40)) / float(1 << 40)
     found = rates.select(F.struct(*DIMENSIONS).alias("cell"), F.col("probability").alias("_probability"))
     drawn = counted.join(found, "cell", "left")
     probability = F.when(F.col("n_tokens") > 0, F.col("_probability")).otherwise(0.0)
@@ -132,6 +134,6 @@ def mix_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     own = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(source_col).alias("source"),
                            F.col(lang_col).alias("lang"))
-    counted = write_and_read(with_cells(own).select("id", "cell", "n_tokens"), "token-counts")
+    counted = write_and_read(with_cells(own).select("id", "cell", "n_tokens", "text_hash"), "token-counts")
     return draw(counted, mixing_rates(counted, temperatures, sample_share), "id", seed).select(
         F.col("id").alias(id_col), "cell.*", "n_tokens", "probability", "sampled")
