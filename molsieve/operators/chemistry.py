@@ -14,6 +14,7 @@ from molsieve.functions import attachment as A
 from molsieve.functions import tokens as T
 from molsieve.operators import molecules as M
 from molsieve.operators.filters import DEFAULT_ELEMENTS, largest_component
+from molsieve.sources.compounds import trim_whitespace
 from molsieve.operators.smiles_codec import (canonical_of_text, longest_chain, neutralised, numbered_canonical,
                                               numbered_random, random_smiles, reassembled, rooted_random)
 
@@ -50,6 +51,18 @@ def split_valid(df: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
             tagged.where(F.col("reject_reason").isNotNull()))
 
 
+def molecule_keys(df: DataFrame, column: str, out: str = "molecule") -> DataFrame:
+    """Add ``out``: one text for all spellings of a molecule, null for texts that are no molecule.
+
+    Such texts can't be read or give an atom more bonds than it can have.
+    White space around a text does not matter.
+    """
+    texts = df.select(column).where(F.col(column).isNotNull()).distinct().withColumn("_text", trim_whitespace(F.col(column)))
+    valid, _ = split_valid(texts.select("_text").distinct(), "_text")
+    keys = canonical_keys(valid, "_text", out).select("_text", out)
+    return df.join(texts.join(keys, "_text").select(column, out), column, "left")
+
+
 def with_graph_descriptors(df: DataFrame, column: str, names=None) -> DataFrame:
     """Add graph descriptors of ``column`` (all by default), null for unreadable texts."""
     parsed = M.parse_texts(df, column)
@@ -159,16 +172,22 @@ def check_reassembly(slices: DataFrame) -> DataFrame:
     return keyed.withColumn("identity", identity).drop("_orig", "_orig_error")
 
 
+def has_stereo_marks(text: Column) -> Column:
+    return text.rlike(r"[@/\\\\]")
+
+
 def randomise_molecules(df: DataFrame, column: str, copies: int = 1, seed: int = 0,
                         out: str = "randomised") -> DataFrame:
     """Add ``copies`` random valid spellings per row (column ``copy``), reproducible from ``seed``.
 
     The spelling depends only on (seed, copy, text), never on partitioning.
+    Stereo marks depend on the atom order, so molecules with marks stay as written.
     """
     parsed = M.parse_texts(df, column).where(F.col("error").isNull())
     parsed = parsed.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
     seed_text = F.concat_ws(":", F.lit(str(seed)), F.col("copy").cast("string"), F.col(column))
     spelled = parsed.select(column, "copy", random_smiles(F.col("atoms"), F.col("bonds"), seed_text).alias(out))
+    spelled = spelled.withColumn(out, F.when(has_stereo_marks(F.col(column)), F.col(column)).otherwise(F.col(out)))
     return df.join(spelled, column)
 
 
@@ -178,7 +197,8 @@ def randomise_slices(slices: DataFrame, seed: int = 0, epoch: Column | int = 0)
     The scaffold is written with numbered points, the numbers are read back in
     their new text order and the decorations are reordered to match; each
     decoration is respelled starting from its attachment point. ``original``
-    is left as it is. Rows whose scaffold cannot be respelled keep their text.
+    is left as it is. Rows whose scaffold cannot be respelled, or whose scaffold
+    or decorations have stereo marks, which depend on the atom order, keep their text.
     The spelling depends only on (seed, epoch, row text), so each distinct row
     is respelled once and the result is joined back to its repeats.
     """
@@ -193,7 +213,8 @@ def randomise_slices(slices: DataFrame, seed: int = 0, epoch: Column | int = 0)
     pieces = A.split_decorations("decorations")
     work = work.withColumn("_decs", rooted_random(pieces, F.col("_seed")))
     labels = A.list_points("_num")
-    ok = F.col("_num").isNotNull() & (F.size(labels) == F.size(pieces))
+    ok = (F.col("_num").isNotNull() & (F.size(labels) == F.size(pieces))
+          & ~has_stereo_marks(F.concat("scaffolds", "decorations")))
     respelled = work.select(*[F.col(k).alias(f"_r{k}") for k in keys],
                             F.when(ok, A.strip_point_numbers("_num")).otherwise(F.col("scaffolds")).alias("_s"),
                             F.when(ok, A.join_decorations(A.reorder(F.col("_decs"), labels)))

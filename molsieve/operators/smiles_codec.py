@@ -180,7 +180,7 @@ def parse(smiles: str | None) -> tuple[str | None, list[dict], list[dict]]:
     pos = 0
     prev = None
     branch: list[int | None] = []
-    rings: dict[str, tuple[int, str | None]] = {}
+    rings: dict[int, tuple[int, str | None]] = {}
     pending: str | None = None
     try:
         while pos < len(smiles):
@@ -216,7 +216,7 @@ def parse(smiles: str | None) -> tuple[str | None, list[dict], list[dict]]:
             else:
                 if prev is None:
                     raise SmilesError("ring label without atom")
-                label = tok[1:] if tok[0] == "%" else tok
+                label = int(tok.lstrip("%"))  # %01 and 1 are the same label
                 if label in rings:
                     other, sym = rings.pop(label)
                     if sym and pending and sym != pending:

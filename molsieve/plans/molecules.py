@@ -152,7 +152,7 @@ def stats_extraction_compounds(spark: SparkSession, root: str, output_path: str
                                bounds=None, standardisation_config: dict | None = None) -> DataFrame:
     """Whole profiling job on raw compounds.
 
-    Reads the first comma field of every line (files read as headerless CSV),
+    Reads the first comma field of every line (files read as headerless CSV) up to a tab, behind which an id may stand,
     standardises, deduplicates, computes the requested properties, keeps
     molecules inside ``bounds`` and returns the histograms
     ``(property, value, counts)``. With ``output_path`` it also writes the
@@ -162,7 +162,7 @@ def stats_extraction_compounds(spark: SparkSession, root: str, output_path: str
     bounds = DEFAULT_BOUNDS if bounds is None else bounds
     lines = read_table(spark, root, "compound_lines")
     raw = lines.where(F.length(src.trim_whitespace(F.col("line"))) > 0).select(
-        F.substring_index("line", ",", 1).alias("raw"))
+        F.substring_index(F.substring_index("line", ",", 1), "\t", 1).alias("raw"))
     std = Ch.standardise(raw, "raw", standardisation_config)
     mols = std.where(F.col("standardised").isNotNull()).select(F.col("standardised").alias("smiles")).distinct()
     token_props = [p for p in set(properties) | set(bounds) if p in profile.TOKEN_PROPERTIES]

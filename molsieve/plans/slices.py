@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from molsieve.functions import attachment as A
 from molsieve.functions import tokens as T
+from molsieve.operators import chemistry as Ch
 from molsieve.operators import profile
 from molsieve.operators import slices as S
 from molsieve.operators.config_tables import bounds_for
 from molsieve.plans.sql_fragments import carbons, heavy, rings, tokens
-from molsieve.session import read_table
+from molsieve.session import read_table, shared_path, write_and_read
 from molsieve.sinks import writers
 
 
@@ -267,3 +268,23 @@ v AS (SELECT column_name, 'num_atoms' AS property, CAST(na AS DOUBLE) AS value F
       UNION ALL SELECT column_name, 'token_atom_ratio',
         CASE WHEN na = 0 THEN NULL ELSE round(CAST(nt AS DOUBLE) / na, 6) END FROM p)
 SELECT column_name, property, value, count(value) AS counts FROM v GROUP BY ALL"""
+
+
+def sliced_split(spark: SparkSession, root: str, output_path: str | None = None) -> DataFrame:
+    """Whole split job: training and validation rows that share no scaffold and no parent molecule.
+
+    A scaffold is held out when the MD5 digest of its text starts with 0. Other
+    rows whose parent is the parent of a held-out row, in any spelling, are
+    ``dropped``. Both sets are written as sliced files below ``output_path``, or
+    below the shared checkpoint folder if there is none.
+    """
+    rows = read_table(spark, root, "slices").select(*S.COLUMNS)
+    held = F.md5(F.col("scaffolds").cast("binary")).startswith("0")
+    keyed = Ch.molecule_keys(rows, "original")
+    taken = keyed.where(held & F.col("molecule").isNotNull()).select("molecule").distinct().withColumn("taken", F.lit(True))
+    part = F.when(held, "validation").when(F.col("taken"), "dropped").otherwise("training")
+    split = write_and_read(keyed.join(taken, "molecule", "left").select(*S.COLUMNS, part.alias("part")), "split-slices")
+    folder = output_path or shared_path(spark, "sliced-split")
+    for name in ("training", "validation"):
+        writers.write_slices_tsv(split.where(F.col("part") == name), os.path.join(folder, name))
+    return split
