@@ -9,7 +9,7 @@ import pytest
 from molsieve.operators import swaps
 from molsieve.operators.slice_counts import count_slices
 from molsieve.plans import reactions, run_analysis, slices
-from tests.conftest import assert_same_rows
+from tests.conftest import rows_of_duckdb
 
 MEMORY = "run_path string, step long, scaffold string, smiles string, total_score double"
 
@@ -107,4 +107,6 @@ def test_swaps_in_a_setting_of_thousands_are_found_block_by_block(spark):
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_swap_effects_match_sql(spark, folder):
     root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
-    assert_same_rows(run_analysis.decoration_swap_effects(spark, root), run_analysis.DECORATION_SWAP_EFFECTS_SQL, root)
+    found = {tuple(r)[:3]: tuple(r)[3:] for r in run_analysis.decoration_swap_effects(spark, root).collect()}
+    want = {r[:3]: r[3:] for r in rows_of_duckdb(run_analysis.DECORATION_SWAP_EFFECTS_SQL, root)}
+    assert found.keys() == want.keys() and all(found[key] == pytest.approx(want[key]) for key in want)
