@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from molsieve.llm.pretokens import slices_of
-from molsieve.llm.word_hashes import row_blocks, text_bytes
+from molsieve.llm.word_hashes import release_memory, row_blocks, text_bytes
 from molsieve.session import ship_package
 
 BLOCK_BYTES = 2 << 20
@@ -274,6 +274,7 @@ def _encoded(documents: DataFrame, rank_file: str, id_col: str, text_col: str, r
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(i, j - i), *columns],
                                                  ["id", *(c.strip().split(" ")[0] for c in schema.split(","))])
         vocabulary.encoder.forget()
+        release_memory()
 
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     return texts.mapInArrow(run, f"id long, {schema}").withColumnRenamed("id", id_col)

@@ -12,7 +12,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from molsieve.llm.word_hashes import row_blocks, text_bytes
+from molsieve.llm.word_hashes import release_memory, row_blocks, text_bytes
 from molsieve.session import ship_package
 
 UNDETERMINED = "und"
@@ -208,6 +208,7 @@ def _predicted(batches: Iterator[pa.RecordBatch], network: LanguageNetwork) -> I
             scores = np.where(known, np.clip(shares.max(axis=1), 0, 1), 0.0)
             yield pa.RecordBatch.from_arrays([*kept.slice(i, j - i).columns, pa.array(names, pa.string()), pa.array(scores)],
                                              [*kept.schema.names, "lang_pred", "score"])
+    release_memory()
 
 
 def predict_languages(documents: DataFrame, network: LanguageNetwork | None, text_col: str = "text",

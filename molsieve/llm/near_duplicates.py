@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from molsieve.llm.blocks import group_starts, smallest_reached, whole_groups
 from molsieve.llm.components import connected_components
-from molsieve.llm.word_hashes import mix, row_blocks, shingle_sets, text_bytes
+from molsieve.llm.word_hashes import mix, release_memory, row_blocks, shingle_sets, text_bytes
 from molsieve.session import ship_package, write_and_read
 
 # A pair at the similarity limit of 0.8 shares no band with probability (1 - 0.8 ** 5) ** 28, about 1 in 70,000.
@@ -102,6 +102,7 @@ def _describe(batches: Iterator[pa.RecordBatch], shingle_words: int, bands: int,
                 pa.ListArray.from_arrays(pa.array(np.arange(0, keys.size + 1, bands), pa.int32()),
                                          pa.array(keys.reshape(-1), pa.int64())),
             ], ["id", "n_shingles", "set_key", "bands"])
+    release_memory()
 
 
 def _sets(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
@@ -115,6 +116,7 @@ def _sets(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.
                 pa.ListArray.from_arrays(pa.array(bounds, pa.int32()),
                                          pa.array(np.concatenate(sets).view(np.int64), pa.int64())),
             ], ["id", "shingles"])
+    release_memory()
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

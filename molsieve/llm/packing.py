@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from molsieve.llm.byte_bpe import BLOCK_BYTES, SliceEncoder
-from molsieve.llm.word_hashes import row_blocks, text_bytes
+from molsieve.llm.word_hashes import release_memory, row_blocks, text_bytes
 from molsieve.session import ship_package
 
 CAPACITY = 2048
@@ -152,6 +152,7 @@ def _packed(batches: Iterator[pa.RecordBatch], definition, capacity: int, end_id
             yield from bins.add(batch.column(0).slice(i, j - i), ids, bounds + np.arange(len(bounds)))
     yield from bins.close()
     encoder.forget()
+    release_memory()
 
 
 def pack_documents(documents: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text",

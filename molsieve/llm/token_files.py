@@ -14,7 +14,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from molsieve.llm.byte_bpe import BLOCK_BYTES, SliceEncoder
-from molsieve.llm.word_hashes import row_blocks, text_bytes
+from molsieve.llm.word_hashes import release_memory, row_blocks, text_bytes
 from molsieve.session import ship_package, shared_path
 
 # Codes have at most this many bits, or as many as the number of used ids needs.
@@ -151,6 +151,7 @@ def _encoded(batches: Iterator[pa.RecordBatch], definition) -> Iterator[pa.Recor
                 ["part", "block", "doc_ids", "n_ids", "ids"])
             block += 1
     encoder.forget()
+    release_memory()
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,6 +7,7 @@ done on the byte buffer of a whole batch, so no Python object is made per word.
 
 from __future__ import annotations
 
+import ctypes
 from functools import lru_cache
 
 import numpy as np
@@ -72,6 +73,18 @@ def row_blocks(offsets: np.ndarray, limit: int = BLOCK_BYTES):
         start = stop
 
 
+def release_memory() -> None:
+    """Give memory that this worker no longer needs back to the system; tasks end with this, as workers are reused.
+
+    Arrow and the C library keep freed blocks for later, which adds up over the workers of an executor.
+    """
+    _powers.cache_clear()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word, with A-Z lower-cased, and the number of words before each row.
 
