@@ -51,6 +51,38 @@ def test_splits_share_neither_scaffolds_nor_molecules(spark, root, tmp_path):
         "t[*]\t*C\tc2ccccc2", "t[*]\t*C\t", "t[*]\t\tCN"}
 
 
+@pytest.fixture
+def scaffold_runs(spark, tmp_path):
+    rows = [("a.x", 5, "C([*])C([*])=O|*N|O", "NCC(O)=O", 0.5), ("a.x", 3, "O=C([*])C([*])|O|N", "C(N)C(=O)O", 0.7),
+            ("b", 8, "C([*])C([*])=O|N|O", "OC(=O)CN", 0.9), ("b", 9, "C([*])C([*])=O|F|O", "FCC(O)=O", 0.1)]
+    spark.createDataFrame(rows, MEMORY).write.parquet(str(tmp_path / "run_memories.parquet"))
+    return str(tmp_path)
+
+
+def test_run_reports_have_hand_worked_values(spark, scaffold_runs, tmp_path):
+    cores = {r.canonical_core for r in run_analysis.canonicalise_slices(spark, scaffold_runs).collect()}
+    assert len(cores) == 1
+    overlap = run_analysis.compound_overlap(spark, scaffold_runs).collect()
+    assert [(r.n_rows, r.n_runs) for r in overlap] == [(3, 2)]
+    assert [r.first_steps for r in run_analysis.overlap_step_matrix(spark, scaffold_runs).collect()] == [{"a.x": 3, "b": 8}]
+    # Attachment points are numbered in the canonical core, so the two positions may be either way round.
+    used = {}
+    for r in run_analysis.decoration_frequency(spark, scaffold_runs).collect():
+        used.setdefault(r.attachment, {})[r.run_path, r.decoration.replace("*", "").strip("[]()")] = r["count"]
+    assert sorted(used.values(), key=len) == [{("a.x", "O"): 2, ("b", "O"): 2}, {("a.x", "N"): 2, ("b", "N"): 1, ("b", "F"): 1}]
+    heat = run_analysis.decoration_heatmap(spark, scaffold_runs).collect()
+    assert sorted((r.counts["a.x"], r.counts["b"], r.number_of_occurrences) for r in heat) == [(0, 1, 1), (2, 1, 3), (2, 2, 4)]
+    found = run_analysis.scaffold_memory_analysis(spark, scaffold_runs, str(tmp_path / "out")).collect()
+    values = {}
+    for r in found:
+        values.setdefault((r.analysis, r.run_path), []).append(r.value)
+    assert {k: sorted(v) for k, v in values.items()} == {
+        ("scores", "a.x"): [pytest.approx(0.6)], ("scores", "b"): [pytest.approx(0.5)], ("overlap", "a.x"): [3], ("overlap", "b"): [8],
+        ("decoration_stats", "a.x"): [0, 2, 2], ("decoration_stats", "b"): [1, 1, 2]}
+    report = spark.read.option("header", "true").csv(str(tmp_path / "out" / "overlap_analysis_-1"))
+    assert report.columns == ["canonical", "a.x", "b"] and [tuple(r)[1:] for r in report.collect()] == [("3", "8")]
+
+
 def plain_slices(atoms, bonds, cuts, most):
     """Count slices by listing every set of cuts and looking at the pieces that it leaves."""
     total = 0
