@@ -19,8 +19,6 @@ from molsieve.session import ship_package, write_and_read
 # A pair at the similarity limit of 0.8 shares no band with probability (1 - 0.8 ** 5) ** 28, about 1 in 70,000.
 BANDS = 28
 ROWS_PER_BAND = 5
-# Ids of documents to look up are sent to all executors up to this many (16 MB as longs), and joined by shuffle beyond.
-MOST_IDS_TO_BROADCAST = 2_000_000
 # Documents compared in one step: two blocks of at most about this many documents and shingles (8 MB).
 BLOCK_ROWS = 1024
 BLOCK_SHINGLES = 1 << 20
@@ -247,9 +245,8 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     shared = banded.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
     members = write_and_read(banded.join(shared, "bucket"), "buckets")
     wanted = write_and_read(members.select(F.col("first").alias("id")).distinct(), "candidates")
-    few = wanted.count() <= MOST_IDS_TO_BROADCAST
     sets = write_and_read(
-        texts.join(F.broadcast(wanted) if few else wanted, "id", "left_semi")
+        texts.join(wanted, "id", "left_semi")
         .mapInArrow(partial(_sets, shingle_words=shingle_words), "id long, shingles array<long>"), "shingle-sets")
     sizes = classes.select(F.col("first").alias("v"), F.col("size").alias("size_v"))
 
