@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,10 +15,27 @@ SYMBOLS = r"[#*$%&|<>]"
 WINDOW = 5
 FEWEST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
-# A host is turned down when most of its documents are expected to fail.
+# Symbols may be a tenth as many as the characters in words, and 30 % of the lines may repeat earlier ones.
+MOST_SYMBOLS_PERCENT = 10
+MOST_REPEATED_LINES_PERCENT = 30
+# A host is turned down when most of its documents are expected to fail one of the rules.
 WORST_HOST_RATE = 0.5
 
 
+def failed_rules() -> dict[str, Column]:
+    """What fails each rule, over the measures of :func:`text_measures`."""
+    return {
+        "too_short": F.col("n_words") < FEWEST_WORDS,
+        "repeated_words": 100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"),
+        "symbols": 100 * F.col("n_symbols") > MOST_SYMBOLS_PERCENT * F.col("word_chars"),
+        "repeated_lines": 100 * F.col("n_dup_lines") > MOST_REPEATED_LINES_PERCENT * F.col("n_lines"),
+    }
+
+
+# A document that fails one of these is dropped whatever its host; the other rules only judge hosts.
+DOCUMENT_RULES = ("too_short", "repeated_words")
+
+
 def _repeated_words(found: Column) -> Column:
     """Words inside windows of five words that occur at least twice in the text.
 
@@ -44,9 +64,9 @@ def text_measures(documents: DataFrame, text_col: str = "text") -> DataFrame:
     """Append the measures that the rules use, each a long.
 
     ``n_words``; ``word_chars`` (code points in words); ``n_symbols`` (of
-    ``# * $ % & | < >``); ``n_dup_lines`` (lines with a word that equal an
-    earlier line); ``n_repeat_words`` (words in five-word windows found twice
-    or more). A null text measures 0 throughout.
+    ``# * $ % & | < >``); ``n_lines`` (lines with a word); ``n_dup_lines``
+    (those that equal an earlier line); ``n_repeat_words`` (words in five-word
+    windows found twice or more). A null text measures 0 throughout.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(NO_SPACES))
@@ -58,34 +78,51 @@ def text_measures(documents: DataFrame, text_col: str = "text") -> DataFrame:
         "n_words": F.col("_measures.n_words").cast("long"),
         "word_chars": F.col("_measures.word_chars").cast("long"),
         "n_symbols": (F.length(text) - F.length(F.regexp_replace(text, SYMBOLS, ""))).cast("long"),
-        "n_dup_lines": with_value(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
+        "_lines": with_value(lines, lambda x: F.struct(F.size(x).alias("all"), F.size(F.array_distinct(x)).alias("different"))),
         "n_repeat_words": F.col("_measures.n_repeat_words").cast("long"),
-    }).drop("_measures")
+    }).withColumns({
+        "n_lines": F.col("_lines.all").cast("long"),
+        "n_dup_lines": (F.col("_lines.all") - F.col("_lines.different")).cast("long"),
+    }).drop("_measures", "_lines")
 
 
-def host_verdicts(judged: DataFrame) -> DataFrame:
-    """One row per host of ``host, failed``: documents, failures, and the failure rate shrunk towards all hosts.
+def _prior(total: float, failures: float, hosts: int, squares: float, sizes: float) -> tuple[float, float]:
+    """Mean and strength of the beta prior that hosts' failure rates of one rule follow, fitted by moments.
 
-    A beta prior is fitted to the hosts' rates by moments: its mean is the
-    overall rate, its strength says how alike hosts are beyond what their sizes
-    explain. A small host thus needs many failures before it is turned down.
+    ``squares`` sums documents times squared rate over the hosts, ``sizes``
+    their squared numbers of documents.
     """
-    hosts = (judged.filter("host is not null").groupBy("host")
-             .agg(F.count("*").alias("host_documents"), F.sum(F.col("failed").cast("long")).alias("host_failures")))
-    hosts = write_and_read(hosts, "hosts")
-    n, rate = F.col("host_documents"), F.col("host_failures") / F.col("host_documents")
-    sums = hosts.agg(F.sum("host_documents"), F.sum("host_failures"), F.count("*"), F.sum(n * rate * rate),
-                     F.sum(n * n)).first()
-    total, failures, count, squares, sizes = (x or 0 for x in sums)
-    mean = failures / total if total else 0.0
+    if not total:
+        return 0.0, 1.0
+    mean = failures / total
     noise = mean * (1 - mean)
     # The weighted spread of rates is what sampling gives (noise for each host but one) plus what hosts really differ by.
-    spread = squares - total * mean * mean - (count - 1) * noise
-    weight = total - sizes / total if total else 0.0
+    spread = squares - total * mean * mean - (hosts - 1) * noise
+    weight = total - sizes / total
     between = spread / weight if weight > 0 else 0.0
-    strength = max(noise / between - 1, 1.0) if between > 0 else float(max(total, 1))
-    shrunk = (F.col("host_failures") + mean * strength) / (n + F.lit(strength))
-    return hosts.withColumn("host_fail_rate", shrunk)
+    return mean, max(noise / between - 1, 1.0) if between > 0 else float(total)
+
+
+def host_verdicts(judged: DataFrame, rules: list[str]) -> DataFrame:
+    """One row per host: ``host_documents``, and ``host_fail_rates`` with the shrunk failure rate of every rule.
+
+    ``judged`` has ``host`` and a boolean column for each of ``rules``. A beta
+    prior is fitted to the hosts' rates of each rule: its mean is the overall
+    rate, its strength says how alike hosts are beyond what their sizes
+    explain. A small host thus needs many failures before it is turned down.
+    """
+    hosts = (judged.filter("host is not null").groupBy("host")
+             .agg(F.count("*").alias("host_documents"), *[F.count_if(F.col(rule)).alias(rule) for rule in rules]))
+    hosts = write_and_read(hosts, "hosts")
+    n = F.col("host_documents")
+    sums = hosts.agg(F.sum(n), F.count("*"), F.sum(n * n), *[
+        total for rule in rules for total in (F.sum(rule), F.sum(F.col(rule) * F.col(rule) / n))]).first()
+    documents, count, sizes, *by_rule = (x or 0 for x in sums)
+    rates = []
+    for rule, failures, squares in zip(rules, by_rule[::2], by_rule[1::2]):
+        mean, strength = _prior(documents, failures, count, squares, sizes)
+        rates.append(((F.col(rule) + F.lit(mean * strength)) / (n + F.lit(strength))).alias(rule))
+    return hosts.select("host", "host_documents", F.struct(*rates).alias("host_fail_rates"))
 
 
 def host_rules(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -94,17 +131,20 @@ def host_rules(documents: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Returns one row per document: the id, the measures of
     :func:`text_measures`, ``base_failed`` (under 10 words, or over 20 % of
-    them repeated), ``host_fail_rate`` and ``kept``. A document is kept when it
-    passes itself and its host's shrunk failure rate stays under one half. A
-    document without a host is judged by itself. Repeated rows stay repeated.
+    them repeated), ``kept``, ``host_fail_rate`` (the highest of its host's
+    rates) and ``host_fail_rates`` (by rule). A document is kept when it passes
+    itself and its host's shrunk failure rate stays under one half for every
+    rule of :func:`failed_rules`. A document without a host is judged by itself.
+    Repeated rows stay repeated.
     """
     own = documents.select(F.col(id_col).alias("id"), F.col(host_col).cast("string").alias("host"),
                            F.col(text_col).alias("text"))
-    failed = ((F.col("n_words") < FEWEST_WORDS)
-              | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words")))
-    judged = write_and_read(text_measures(own).drop("text").withColumn("failed", failed), "measured-documents")
-    hosts = host_verdicts(judged).select("host", "host_fail_rate")
-    kept = ~F.col("failed") & (F.coalesce("host_fail_rate", F.lit(0.0)) < WORST_HOST_RATE)
+    rules = failed_rules()
+    judged = write_and_read(text_measures(own).drop("text").withColumns(rules), "measured-documents")
+    worst = F.greatest(*[F.col(f"host_fail_rates.{rule}") for rule in rules])
+    hosts = host_verdicts(judged, list(rules)).withColumn("host_fail_rate", worst)
+    failed = reduce(or_, [F.col(rule) for rule in DOCUMENT_RULES])
+    kept = ~failed & (F.coalesce("host_fail_rate", F.lit(0.0)) < WORST_HOST_RATE)
     return judged.join(hosts, "host", "left").select(
-        F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        F.col("failed").alias("base_failed"), kept.alias("kept"), "host_fail_rate")
+        F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words",
+        failed.alias("base_failed"), kept.alias("kept"), "host_fail_rate", "host_fail_rates")

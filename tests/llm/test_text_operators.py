@@ -65,6 +65,21 @@ def test_a_failing_host_is_turned_down_with_its_good_documents(spark):
     assert found[300].kept and found[1000].kept
 
 
+def test_a_host_fails_by_a_rule_that_its_documents_survive(spark):
+    words = [f"word{i}" for i in range(40)]
+    marked = " ".join(f"{w} <|>#$%&" for w in words)
+    lines = "\n".join(["go home"] * 4 + [" ".join(words)])
+    kinds = {"marks": marked, "menus": lines, "plain": " ".join(words)}
+    rows = [(i, kinds["plain"] if i % 8 == 0 else text, None, host, None, 0, "")
+            for k, (host, text) in enumerate(kinds.items()) for i in range(k * 200, k * 200 + 200)]
+    found = by_id(host_rules.host_rules(spark.createDataFrame(rows, SCHEMA)))
+    assert not any(r.base_failed for r in found.values())
+    assert {i // 200 for i, r in found.items() if r.kept} == {2}
+    assert found[0].host_fail_rates["symbols"] > 0.5 > found[0].host_fail_rates["repeated_lines"]
+    # Worked by hand: hosts differ so much that the prior weighs as one document, failing at the overall rate of 175 in 600.
+    assert found[0].host_fail_rate == pytest.approx((175 + 175 / 600) / 201)
+
+
 @pytest.mark.parametrize("size", [2, 5])
 def test_near_duplicates_match_all_pairs(spark, texts, size):
     found = by_id(near_duplicates.near_duplicates(table(spark, texts), shingle_words=size))
