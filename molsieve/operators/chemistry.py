@@ -15,8 +15,8 @@ from molsieve.functions import tokens as T
 from molsieve.operators import molecules as M
 from molsieve.operators.filters import DEFAULT_ELEMENTS, largest_component
 from molsieve.sources.compounds import trim_whitespace
-from molsieve.operators.smiles_codec import (canonical_of_text, longest_chain, neutralised, numbered_canonical,
-                                              numbered_random, random_smiles, reassembled, rooted_random)
+from molsieve.operators.smiles_codec import (canonical_of_text, checked_canonical, longest_chain, neutralised, numbered_canonical,
+                                              numbered_random, random_of_text, reassembled, rooted_random)
 
 
 def _distinct_spread(df: DataFrame, column: str) -> DataFrame:
@@ -58,8 +58,8 @@ def molecule_keys(df: DataFrame, column: str, out: str = "molecule") -> DataFram
     White space around a text does not matter.
     """
     texts = df.select(column).where(F.col(column).isNotNull()).distinct().withColumn("_text", trim_whitespace(F.col(column)))
-    valid, _ = split_valid(texts.select("_text").distinct(), "_text")
-    keys = canonical_keys(valid, "_text", out).select("_text", out)
+    read = _distinct_spread(texts, "_text").withColumn("_k", checked_canonical(F.col("_text"))).select("_text", "_k.*")
+    keys = read.where(M.reject_reason().isNull()).select("_text", F.col("smiles").alias(out))
     return df.join(texts.join(keys, "_text").select(column, out), column, "left")
 
 
@@ -183,10 +183,9 @@ def randomise_molecules(df: DataFrame, column: str, copies: int = 1, seed: int =
     The spelling depends only on (seed, copy, text), never on partitioning.
     Stereo marks depend on the atom order, so molecules with marks stay as written.
     """
-    parsed = M.parse_texts(df, column).where(F.col("error").isNull())
-    parsed = parsed.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+    texts = _distinct_spread(df, column).withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
     seed_text = F.concat_ws(":", F.lit(str(seed)), F.col("copy").cast("string"), F.col(column))
-    spelled = parsed.select(column, "copy", random_smiles(F.col("atoms"), F.col("bonds"), seed_text).alias(out))
+    spelled = texts.select(column, "copy", random_of_text(F.col(column), seed_text).alias(out)).where(F.col(out).isNotNull())
     spelled = spelled.withColumn(out, F.when(has_stereo_marks(F.col(column)), F.col(column)).otherwise(F.col(out)))
     return df.join(spelled, column)
 

@@ -1,10 +1,13 @@
 import os
 
 import duckdb
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from molsieve.operators import chemistry as Ch
+from molsieve.operators import smiles_codec
 from molsieve.operators.smiles_codec import assemble, canonical, parse, randomised
 from molsieve.plans import augment, compounds, molecules
 
@@ -169,3 +172,27 @@ def test_text_after_white_space_is_a_title():
     assert key("CCO\tCPD-1") == key("CCO")
     assert key("CCO\r") == key("CCO")
     assert parse(" CCO")[0] == "empty"
+
+
+def test_batches_are_worked_off_in_short_runs():
+    seen = []
+
+    def count(texts):
+        seen.append(len(texts))
+        return texts
+
+    batch = pa.array(["C"] * 10_000)
+    assert smiles_codec._arrow_udf(T.StringType())(count).func(batch) == batch
+    assert sum(seen) == 10_000 and max(seen) <= smiles_codec.ROWS_AT_ONCE
+
+
+def test_scaffolds_put_together_from_pieces_equal_those_written_anew():
+    for text in ("CC(=O)Nc1ccccc1.[Na+].Cl", "C1CC1CC12CC1CC2c1ccc(Cc2ccccc2)cc1", "CC(C)(C)OCCN"):
+        _, atoms, bonds = smiles_codec.parse(text)
+        acyclic = [k for k, b in enumerate(bonds) if not b["ring"]]
+        writer = smiles_codec.ScaffoldWriter(atoms, bonds, set(acyclic))
+        cuts = smiles_codec.cut_candidates(atoms, bonds, acyclic)
+        pairs = [[c, d] for c in cuts for d in cuts if c["bond"] < d["bond"] and c["part"] == d["part"]
+                 and c["inside"] and d["inside"] and (c["hi"] < d["lo"] or d["hi"] < c["lo"])]
+        for chosen in [[c] for c in cuts] + pairs:
+            assert writer.write(chosen) == writer._write_anew(chosen)
