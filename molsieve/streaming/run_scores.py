@@ -32,12 +32,14 @@ def run_score_summary(memories: DataFrame) -> DataFrame:
 
 
 def start_summary_stream(spark: SparkSession, source: str, summary_path: str, checkpoint_location: str,
-                         file_glob: str = "*.parquet", max_files_per_trigger: int = 1,
+                         file_glob: str = "*.parquet", max_files_per_trigger: int = 1_000,
                          available_now: bool = True) -> StreamingQuery:
     """Start the streaming summary of the memory files in folder ``source`` matching ``file_glob``.
 
     The schema comes from the files already present; ``available_now``
-    processes what exists in bounded micro-batches, then stops.
+    processes what exists in micro-batches of ``max_files_per_trigger`` files,
+    then stops. A batch costs about a second besides its rows and keeps only
+    one row per run in memory, so few large batches are best.
     """
     schema = spark.read.option("pathGlobFilter", file_glob).parquet(source).schema
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)

@@ -80,3 +80,12 @@ def test_training_log_extraction_matches_sequential_rule(spark, folder):
     for k, (step, value) in want.items():
         assert got[k][0] == step
         assert (math.isnan(value) and math.isnan(got[k][1])) or got[k][1] == value
+
+
+def test_waiting_files_are_summed_up_in_one_batch(spark, tmp_path):
+    rows = [(f"run{k % 2}", k, 0.5) for k in range(12)]
+    table = spark.createDataFrame(rows, "run_path string, step long, total_score double")
+    table.repartition(6).write.parquet(str(tmp_path / "run_memories.parquet"))
+    out = run_scores.stream_mean_score_per_run(spark, str(tmp_path), str(tmp_path / "work"))
+    assert sorted((r.run_path, r.n_rows) for r in out.collect()) == [("run0", 6), ("run1", 6)]
+    assert [n for n in os.listdir(tmp_path / "work" / "checkpoint" / "commits") if n.isdigit()] == ["0"]
