@@ -186,6 +186,16 @@ def test_batches_are_worked_off_in_short_runs():
     assert sum(seen) == 10_000 and max(seen) <= smiles_codec.ROWS_AT_ONCE
 
 
+def test_graphs_leave_the_worker_in_short_batches():
+    batch = pa.RecordBatch.from_pydict({"smiles": ["CCO", "C1CC", None, "c1ccccc1"] * 2_500})
+    found = list(smiles_codec.parse_graphs(iter([batch])))
+    assert max(map(len, found)) <= smiles_codec.ROWS_AT_ONCE
+    table = pa.Table.from_batches(found)
+    assert table["smiles"].to_pylist() == batch["smiles"].to_pylist()
+    assert table["error"].to_pylist()[:4] == [None, "parse: unclosed ring", "null", None]
+    assert table["aromatic_rings"].to_pylist()[-4:] == [0, None, None, 1]
+
+
 def test_scaffolds_put_together_from_pieces_equal_those_written_anew():
     for text in ("CC(=O)Nc1ccccc1.[Na+].Cl", "C1CC1CC12CC1CC2c1ccc(Cc2ccccc2)cc1", "CC(C)(C)OCCN"):
         _, atoms, bonds = smiles_codec.parse(text)
