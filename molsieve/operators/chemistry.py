@@ -155,7 +155,7 @@ def reassemble(slices: DataFrame, out: str = "reconstructed") -> DataFrame:
     """
     key = ["scaffolds", "decorations"]
     pairs = M.spread_for_python(slices.where(F.col("scaffolds").isNotNull() & F.col("decorations").isNotNull())
-                                .select(*key).distinct())
+                                .select(*key).distinct()).sortWithinPartitions("scaffolds")
     built = pairs.withColumn("_r", reassembled(F.col("scaffolds"), A.split_decorations("decorations")))
     built = built.select(*key, F.col("_r.smiles").alias(out), F.col("_r.error").alias(f"{out}_error"))
     return slices.join(built, key, "left")
@@ -204,7 +204,8 @@ def randomise_slices(slices: DataFrame, seed: int = 0, epoch: Column | int = 0)
     ep = F.lit(epoch) if isinstance(epoch, int) else epoch
     keys = ["scaffolds", "decorations", "original", "_ep"]
     rows = slices.withColumn("_ep", ep.cast("int"))
-    work = M.spread_for_python(rows.select(*keys).distinct())
+    # Rows of one scaffold stand together, so that its graph is read once for them.
+    work = M.spread_for_python(rows.select(*keys).distinct()).sortWithinPartitions("scaffolds")
     base = F.concat_ws(":", F.lit(str(seed)), F.col("_ep").cast("string"), F.col("scaffolds"),
                        F.coalesce(F.col("decorations"), F.lit("")), F.coalesce(F.col("original"), F.lit("")))
     work = work.withColumn("_seed", base)

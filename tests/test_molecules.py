@@ -196,6 +196,16 @@ def test_graphs_leave_the_worker_in_short_batches():
     assert table["aromatic_rings"].to_pylist()[-4:] == [0, None, None, 1]
 
 
+def test_frequent_pieces_are_read_once_for_all_their_respellings():
+    smiles_codec._piece.cache_clear()
+    seeds = pa.array([str(i) for i in range(100)])
+    cores = smiles_codec.numbered_random.func(pa.array(["c1cc([*])ccc1[*]"] * 100), seeds).to_pylist()
+    pieces = smiles_codec.rooted_random.func(pa.array([["*CCO", "*Cl"]] * 100), seeds).to_pylist()
+    assert smiles_codec._piece.cache_info().misses == 3
+    assert len(set(cores)) > 1 and all("[*:0]" in c and "[*:1]" in c for c in cores)
+    assert all(a == "*CCO" and b == "*Cl" for a, b in pieces)
+
+
 def test_scaffolds_put_together_from_pieces_equal_those_written_anew():
     for text in ("CC(=O)Nc1ccccc1.[Na+].Cl", "C1CC1CC12CC1CC2c1ccc(Cc2ccccc2)cc1", "CC(C)(C)OCCN"):
         _, atoms, bonds = smiles_codec.parse(text)
