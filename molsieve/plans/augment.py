@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from molsieve.operators import chemistry as Ch
 from molsieve.operators import slices as S
-from molsieve.session import read_table
+from molsieve.session import read_table, write_and_read
 from molsieve.sinks import writers
 
 
@@ -42,8 +42,11 @@ def expand_epochs(spark: SparkSession, root: str, number_of_files: int = 2, seed
 
 
 def flag_rebuilds(copies: DataFrame) -> DataFrame:
-    """Add ``rebuilds``: whether the respelled slice still reassembles to its original molecule."""
-    checked = Ch.check_reassembly(copies)
+    """Add ``rebuilds``: whether the respelled slice still reassembles to its original molecule.
+
+    The check reads the copies several times, so they are written once first.
+    """
+    checked = Ch.check_reassembly(write_and_read(copies, "randomised-slices"))
     return checked.withColumnRenamed("identity", "rebuilds").drop("reconstructed_error")
 
 

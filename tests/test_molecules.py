@@ -206,6 +206,16 @@ def test_frequent_pieces_are_read_once_for_all_their_respellings():
     assert all(a == "*CCO" and b == "*Cl" for a, b in pieces)
 
 
+def test_the_check_of_respelled_slices_does_not_respell_them_again(spark):
+    rows = [("c1ccc([*])cc1", "*CCO", "c1ccc(CCO)cc1"), ("c1ccc([*])cc1", "*Cl", "c1ccc(Br)cc1")]
+    copies = augment.expand_epochs_of(spark.createDataFrame(rows, "scaffolds string, decorations string, original string"), 2)
+    checked = augment.flag_rebuilds(copies)
+    assert sorted((r.epoch, r.original, r.rebuilds) for r in checked.collect()) == [
+        (0, rows[1][2], False), (0, rows[0][2], True), (1, rows[1][2], False), (1, rows[0][2], True)]
+    plan = checked._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 2  # the rebuilt molecule and the key of the original
+
+
 def test_scaffolds_put_together_from_pieces_equal_those_written_anew():
     for text in ("CC(=O)Nc1ccccc1.[Na+].Cl", "C1CC1CC12CC1CC2c1ccc(Cc2ccccc2)cc1", "CC(C)(C)OCCN"):
         _, atoms, bonds = smiles_codec.parse(text)
