@@ -226,3 +226,12 @@ def test_scaffolds_put_together_from_pieces_equal_those_written_anew():
                  and c["inside"] and d["inside"] and (c["hi"] < d["lo"] or d["hi"] < c["lo"])]
         for chosen in [[c] for c in cuts] + pairs:
             assert writer.write(chosen) == writer._write_anew(chosen)
+
+
+def test_texts_written_from_compact_graphs_equal_those_from_records():
+    for text in ("CC(=O)[O-].[NH4+]", "c1ccccc1-c1ccc2c(c1)CC2", "C%12CC%12[13CH3]", "[*:1]C(C#N)=C[*:0]", "C[C@H](N)/C=C/O"):
+        e, graph = smiles_codec.read_graph(text)
+        _, atoms, bonds = parse(text)
+        assert e is None and smiles_codec.canonical_text(graph) == canonical(atoms, bonds)
+        assert smiles_codec.random_text_of(graph, "7") == randomised(atoms, bonds, "7")
+    assert smiles_codec.read_graph("C1CC") == ("parse: unclosed ring", None)
