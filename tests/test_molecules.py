@@ -235,3 +235,11 @@ def test_texts_written_from_compact_graphs_equal_those_from_records():
         assert e is None and smiles_codec.canonical_text(graph) == canonical(atoms, bonds)
         assert smiles_codec.random_text_of(graph, "7") == randomised(atoms, bonds, "7")
     assert smiles_codec.read_graph("C1CC") == ("parse: unclosed ring", None)
+
+
+def test_decorations_that_many_molecules_share_are_written_once():
+    smiles_codec._rooted_canonical.cache_clear()
+    texts = [f"{core}OCC" for core in ("c1ccccc1", "C1CC1", "C1CCC1", "C1CCCC1")]
+    found = smiles_codec.candidates_udf.func(pa.array(texts), pa.array([[len(parse(t)[2]) - 3] for t in texts])).to_pylist()
+    assert {c["decoration"] for cuts in found for c in cuts if c["inside"]} == {"*OCC"}
+    assert smiles_codec._rooted_canonical.cache_info().misses == 1 + len(texts)
