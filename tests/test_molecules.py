@@ -243,3 +243,15 @@ def test_decorations_that_many_molecules_share_are_written_once():
     found = smiles_codec.candidates_udf.func(pa.array(texts), pa.array([[len(parse(t)[2]) - 3] for t in texts])).to_pylist()
     assert {c["decoration"] for cuts in found for c in cuts if c["inside"]} == {"*OCC"}
     assert smiles_codec._rooted_canonical.cache_info().misses == 1 + len(texts)
+
+
+def test_decorations_with_one_spelling_are_written_once():
+    for text, only in (("*CCO", True), ("*C(F)(F)F", True), ("*N(CC)CC", True), ("*C(=O)O", False), ("*c1ccccc1", False), ("CC#N", True),
+                       ("*C(C)N.Cl", False), ("*" + "C" * 2_000, False)):
+        found, piece, root = smiles_codec._rooted_decoration(text)
+        keys = [smiles_codec._random_keys(len(piece.texts), str(seed)) for seed in range(30)]
+        for key in keys:
+            key[root] = -1.0
+        spellings = {smiles_codec.spell(*piece, key) for key in keys}
+        assert (found is not None) == only and (not only or spellings == {found})
+    assert smiles_codec._rooted_decoration("*C(") == ("*C(", None, -1)
