@@ -21,6 +21,8 @@ BLOCK_BYTES = 2 << 20
 CACHE_BYTES = 48 << 20
 # What Python needs for one remembered slice beside its own bytes and those of its ids.
 ENTRY_BYTES = 170
+# Merging pairs takes many times the room of the texts, so rank files get half of both.
+MERGED_BLOCK_BYTES, MERGED_CACHE_BYTES = BLOCK_BYTES // 2, CACHE_BYTES // 2
 _NO_PAIR = np.iinfo(np.int64).max
 _FREE = np.iinfo(np.uint64).max
 
@@ -36,14 +38,15 @@ class SliceEncoder:
 
     ``encode_new`` takes slices that are not remembered and returns the ids of
     each as packed unsigned 32-bit integers. Slices live in two generations of
-    at most ``CACHE_BYTES`` each: when the recent one is full it replaces the
+    at most ``cache_bytes`` (``CACHE_BYTES`` by default) each: when the recent one is full it replaces the
     older one, and a slice found there becomes recent again. So frequent slices
     stay, and memory does not depend on the input. ``cut`` says where slices
     start; nothing may be merged across these places.
     """
 
-    def __init__(self, encode_new: Callable[[list[bytes]], list[bytes]], cut: Callable = slices_of):
-        self._encode_new, self._cut = encode_new, cut
+    def __init__(self, encode_new: Callable[[list[bytes]], list[bytes]], cut: Callable = slices_of,
+                 cache_bytes: int | None = None):
+        self._encode_new, self._cut, self._cache_bytes = encode_new, cut, cache_bytes or CACHE_BYTES
         self.forget()
 
     def forget(self) -> None:
@@ -58,9 +61,9 @@ class SliceEncoder:
 
     def _remember(self, slices: list[bytes], ids: list[bytes]) -> None:
         size = sum(map(len, slices)) + sum(map(len, ids)) + ENTRY_BYTES * len(slices)
-        if self._recent_bytes + size > CACHE_BYTES:
+        if self._recent_bytes + size > self._cache_bytes:
             self._older, self._recent, self._recent_bytes = self._recent, {}, 0
-        if size <= CACHE_BYTES:
+        if size <= self._cache_bytes:
             self._recent.update(zip(slices, ids))
             self._recent_bytes += size
 
@@ -199,7 +202,7 @@ class Vocabulary:
 
     def __init__(self, lines: str):
         ranks = read_ranks(lines)
-        self.encoder = SliceEncoder(PairMerger(ranks))
+        self.encoder = SliceEncoder(PairMerger(ranks), cache_bytes=MERGED_CACHE_BYTES)
         tokens = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
             tokens[rank] = token
@@ -259,20 +262,29 @@ def _digest_rows(ids: np.ndarray, bounds: np.ndarray, decoded: memoryview, offse
             pa.array([hashlib.sha256(decoded[a:b]).hexdigest() for a, b in zip(firsts, firsts[1:])])]
 
 
+def encoded_batches(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, rows: Callable,
+                    names: list[str]) -> Iterator[pa.RecordBatch]:
+    """Encode batches of ids and texts in blocks; no batch stays in memory while the next one arrives."""
+    for batch in batches:
+        data, offsets = text_bytes(batch.column(1))
+        for i, j in row_blocks(offsets, MERGED_BLOCK_BYTES):
+            ids, bounds = vocabulary.encoder.encode(data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i])
+            columns = rows(ids, bounds, *vocabulary.decode(ids))
+            # Taken, as a slice would keep all of the batch.
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(range(i, j))), *columns], names)
+            del ids, columns
+        del batch, data
+
+
 def _encoded(documents: DataFrame, rank_file: str, id_col: str, text_col: str, rows: Callable, schema: str) -> DataFrame:
     spark = documents.sparkSession
     ship_package(spark)
     sent = spark.sparkContext.broadcast(_rank_lines(spark, rank_file))
+    names = ["id", *(c.strip().split(" ")[0] for c in schema.split(","))]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(sent.value)
-        for batch in batches:
-            data, offsets = text_bytes(batch.column(1))
-            for i, j in row_blocks(offsets, BLOCK_BYTES):
-                ids, bounds = vocabulary.encoder.encode(data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i])
-                columns = rows(ids, bounds, *vocabulary.decode(ids))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(i, j - i), *columns],
-                                                 ["id", *(c.strip().split(" ")[0] for c in schema.split(","))])
+        yield from encoded_batches(batches, vocabulary, rows, names)
         vocabulary.encoder.forget()
         release_memory()
 

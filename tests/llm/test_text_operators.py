@@ -5,10 +5,12 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from molsieve.llm import components, host_rules, language_network, licenses, mixing, near_duplicates, personal_data
 from molsieve.llm import byte_bpe, token_files, vector_duplicates, web_archives
+from molsieve.llm.jobs import RANK_FILE
 from molsieve.session import shared_path
 from tests.llm import plain
 
@@ -168,6 +170,26 @@ def test_encoders_remember_slices_within_a_stated_number_of_bytes(monkeypatch):
     assert encoder.remembered_bytes() == 0
 
 
+def test_a_batch_of_texts_leaves_memory_before_the_next_one_arrives():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE), encoding="ascii") as file:
+        vocabulary = byte_bpe.Vocabulary(file.read())
+    before, held = pa.total_allocated_bytes(), []
+
+    def batches():
+        for _ in range(3):
+            texts = pa.RecordBatch.from_pydict({"id": list(range(400)), "text": ["some words " * 500] * 400})
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, texts.schema) as writer:
+                writer.write_batch(texts)
+            waiting = [pa.ipc.open_stream(sink.getvalue()).read_next_batch()]  # all columns share one buffer, as in tasks
+            del texts, writer, sink
+            yield waiting.pop()
+            held.append(pa.total_allocated_bytes() - before)
+
+    rows = sum(len(b) for b in byte_bpe.encoded_batches(batches(), vocabulary, byte_bpe._digest_rows, ["id", "n", "ids", "decoded"]))
+    assert rows == 1_200 and max(held) < 1 << 20  # a batch has 2.2 MB
+
+
 def test_code_lengths_are_limited_and_complete():
     counts = np.array([0, *(2**k for k in range(30))])
     lengths = token_files.code_lengths(counts, 8)
