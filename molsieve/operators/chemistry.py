@@ -14,6 +14,7 @@ from molsieve.functions import attachment as A
 from molsieve.functions import tokens as T
 from molsieve.operators import molecules as M
 from molsieve.operators.filters import DEFAULT_ELEMENTS, largest_component
+from molsieve.session import write_and_read
 from molsieve.sources.compounds import trim_whitespace
 from molsieve.operators.smiles_codec import (canonical_of_text, checked_canonical, longest_chain, neutralised, numbered_canonical,
                                               numbered_random, random_of_text, reassembled, rooted_random)
@@ -101,7 +102,8 @@ def standardise(df: DataFrame, column: str, config: dict | None = None, out: str
     ``heavy_atoms`` (``min``, ``max``; default 2 to 70); ``elements``
     (``allowed``); ``long_chains`` (``length``, default 5); ``canonical``.
     Rows failing a step keep a null ``out`` and the step name in
-    ``<out>_rejected_by``.
+    ``<out>_rejected_by``. Steps that read molecules write their result once:
+    later steps use it several times, and each would repeat all steps before it.
     """
     steps = dict(config) if config else {s: {} for s in DEFAULT_STEPS}
     unknown = set(steps) - set(DEFAULT_STEPS)
@@ -122,11 +124,12 @@ def standardise(df: DataFrame, column: str, config: dict | None = None, out: str
             checked = with_validity(work.select("_s").distinct(), "_s").select("_s", F.col("reject_reason").alias("_r"))
             work = work.join(checked, "_s", "left")
             fail(F.col("_r").isNotNull() | F.col("_s").isNull(), name)
-            work = work.drop("_r")
+            work = write_and_read(work.drop("_r"), "valid-molecules")
         elif name == "strip_salts":
             work = work.withColumn("_s", largest_component(F.col("_s")))
         elif name == "neutralise_charges":
             work = neutralise_charges(work, "_s", "_n").withColumn("_s", F.coalesce("_n", "_s")).drop("_n")
+            work = write_and_read(work, "neutral-molecules")
         elif name == "heavy_atoms":
             n = T.num_heavy_atoms(T.tokenise("_s"))
             fail(~n.between(params.get("min", 2), params.get("max", 70)), name)
@@ -137,7 +140,7 @@ def standardise(df: DataFrame, column: str, config: dict | None = None, out: str
                                       params.get("length", 5)).withColumn("_ok", F.lit(True))
             work = work.join(kept, "_s", "left")
             fail(F.col("_ok").isNull() & F.col("_s").isNotNull(), name)
-            work = work.drop("_ok")
+            work = write_and_read(work.drop("_ok"), "short-chained-molecules")
         elif name == "canonical":
             if "neutralise_charges" in steps:
                 # Neutralisation already writes canonical text and later steps only filter.
