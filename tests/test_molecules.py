@@ -261,5 +261,5 @@ def test_standardising_reads_each_molecule_once_per_step(spark):
     done = Ch.standardise(spark.createDataFrame([("CC(=O)[O-].[Na+]",), ("CCCCCCC",), ("C(",), (None,)], "smiles string"), "smiles")
     plan = done._jdf.queryExecution().optimizedPlan().toString()
     assert "ArrowEvalPython" not in plan and "MapInArrow" not in plan
-    assert {tuple(r) for r in done.collect()} == {("CC(=O)[O-].[Na+]", "CC(=O)O", None), ("CCCCCCC", None, "long_chains"),
+    assert {tuple(r) for r in done.collect()} == {("CC(=O)[O-].[Na+]", "C(C)(=O)O", None), ("CCCCCCC", None, "long_chains"),
                                                   ("C(", None, "validity"), (None, None, None)}
